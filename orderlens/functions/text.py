@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MISSING_TOKENS: tuple[str, ...] = ("", "null")
 
 _WHOLE_NUMBER = r"^[0-9]+$"
+# A comma-separated entry that is a whole number once spaces around it are trimmed.
+_WHOLE_NUMBER_ENTRY = r"(?:^|,) *([0-9]+) *(?=,|$)"
 _DECIMAL = r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"
 
 
@@ -40,9 +42,8 @@ def id_array(c: Column | str) -> Column:
     Entries are trimmed of spaces; entries that are not whole numbers are dropped and
     repeats are kept. NULL, empty and placeholder text give an empty array, never NULL.
     """
-    entries = F.transform(F.split(_col(c), ","), lambda s: F.trim(s))
-    numbers = F.filter(entries, lambda s: s.rlike(_WHOLE_NUMBER))
-    ids = F.filter(F.transform(numbers, lambda s: s.try_cast("bigint")), lambda x: x.isNotNull())
+    entries = F.regexp_extract_all(_col(c), F.lit(_WHOLE_NUMBER_ENTRY), 1)
+    ids = F.filter(F.transform(entries, lambda s: s.try_cast("bigint")), lambda x: x.isNotNull())
     return F.coalesce(ids, F.array().cast("array<bigint>"))
 
 

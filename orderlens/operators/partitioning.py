@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy per-row work over all cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` split into at least ``min_partitions`` partitions (default: the session's
+    parallelism) when its input yields fewer, else ``df`` unchanged.
+
+    Large inputs already arrive in many file splits, so this is a no-op at scale; it
+    matters when a small unsplittable file would leave all per-row array work to one
+    task. The round-robin repartition is deterministic on retry (rows are sorted
+    before they are distributed).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
