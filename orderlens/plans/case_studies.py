@@ -8,6 +8,7 @@ row count of each stored table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +66,24 @@ DELIVERY_ANALYSES: dict[str, Analysis] = {
 }
 
 
-def run_analyses(spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis]) -> DataFrame:
+def run_analyses(
+    spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis], concurrency: int = 4
+) -> DataFrame:
     """Run each analysis over the raw tables at ``root``, store it under
-    ``<target>/<name>`` and return ``(analysis, rows)`` for the stored tables."""
-    summaries = []
-    for name, analysis in analyses.items():
-        result = analysis(spark, root)
+    ``<target>/<name>`` and return ``(analysis, rows)`` for the stored tables.
+
+    Up to ``concurrency`` analyses are written at the same time as separate Spark jobs,
+    so the small stages of one analysis do not leave the cluster idle.
+    """
+
+    def store(name: str) -> DataFrame:
+        result = analyses[name](spark, root)
         path = write_table(result, f"{target}/{name}")
         stored = spark.read.schema(result.schema).parquet(path)
-        summaries.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows"))
+        return stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        summaries = list(pool.map(store, analyses))
     combined = summaries[0]
     for s in summaries[1:]:
         combined = combined.unionByName(s)

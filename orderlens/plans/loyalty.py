@@ -66,8 +66,11 @@ def first_order_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     The earliest day is taken over all of the customer's sales, on the menu or not;
     repeated sales give repeated rows.
     """
-    first = sales.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
-    on_first = sales.join(first, "customer_id").where(F.col("order_date") == F.col("first_date"))
+    first = sales.groupBy(F.col("customer_id").alias("__c")).agg(F.min("order_date").alias("__d"))
+    # Joining on (customer, date) rather than on the customer alone spreads a heavy
+    # customer's sales over their dates instead of sending them all to one task.
+    cond = (F.col("customer_id") == F.col("__c")) & (F.col("order_date") == F.col("__d"))
+    on_first = sales.join(first, cond).drop("__c", "__d")
     return priced_sales(on_first, menu).select("customer_id", "product_name")
 
 

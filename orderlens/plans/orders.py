@@ -15,8 +15,9 @@ from orderlens.plans.common import delivered, lines_per_order
 from orderlens.sources.tables import RawTables
 
 # Relative standard deviation of the distinct-count sketches. The error bounds asked of
-# the estimates (2 % for orders, 5 % per week) are several standard deviations wide.
-ORDERS_SKETCH_RSD = 0.005
+# the estimates (2 % for orders, 5 % per week) are about three and five standard
+# deviations wide. Smaller values cost sketch memory and merge time quadratically.
+ORDERS_SKETCH_RSD = 0.007
 RUNNERS_SKETCH_RSD = 0.01
 
 
