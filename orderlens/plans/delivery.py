@@ -377,6 +377,35 @@ RUNNER_TEXT_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def runner_weekly_performance(runs: DataFrame) -> DataFrame:
+    """Per runner and ISO week of pickup (years pooled): picked-up orders with a readable
+    pickup time, km driven (NULL when no distance reads) and mean speed in km per
+    minute over orders with a speed, reading whole-number minutes."""
+    rows = runs.select(
+        "runner_id",
+        iso_week(parse_local_timestamp("pickup_time")).alias("woy"),
+        F.try_divide(km_value("distance"), leading_number("duration")).alias("speed"),
+        metres_value("distance").alias("m"),
+    ).where(F.col("woy").isNotNull())
+    return rows.groupBy("runner_id", "woy").agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.sum("m") / 1000).alias("total_km"),
+        F.avg("speed").alias("avg_speed"),
+    )
+
+
+RUNNER_WEEKLY_PERFORMANCE_SQL = f"""
+WITH s AS (
+  SELECT r.runner_id, CAST(weekofyear({_PICKUP_SQL}) AS INTEGER) AS woy,
+         TRY_CAST(regexp_extract(r.duration, '^[0-9]+') AS BIGINT) AS dur,
+         {_KM_SQL} AS dist, {_METRES_SQL} AS m
+  FROM runner_orders r)
+SELECT runner_id, woy, CAST(count(*) AS BIGINT) AS orders, CAST(sum(m) AS DOUBLE) / 1000 AS total_km,
+       avg(CASE WHEN dur <> 0 THEN dist / dur END) AS avg_speed
+FROM s WHERE woy IS NOT NULL GROUP BY runner_id, woy
+"""
+
+
 def run_avg_pickup_minutes(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return avg_pickup_minutes(t.customer_orders, t.runner_orders)
@@ -442,3 +471,7 @@ def run_delivery_duration_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def run_runner_text_profile(spark: SparkSession, root: str) -> DataFrame:
     return runner_text_profile(RawTables(spark, root).runner_orders)
+
+
+def run_runner_weekly_performance(spark: SparkSession, root: str) -> DataFrame:
+    return runner_weekly_performance(RawTables(spark, root).runner_orders)

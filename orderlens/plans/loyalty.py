@@ -443,6 +443,53 @@ FROM a LEFT JOIN members b ON a.customer_id = b.customer_id
 """
 
 
+def member_spend_before_after(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per member with a join date: dated menu sales and spend before joining and from
+    the join day on, to compare buying before and after the programme. Members with no
+    such sale get zeros (amounts stay NULL when no sale has a price)."""
+    dated = members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
+    sold = priced_sales(sales.where(F.col("order_date").isNotNull()), menu).join(
+        dated.select(F.col("customer_id"), F.col("join_date").alias("__j")), "customer_id"
+    )
+    before = F.col("order_date") < F.col("__j")
+    per_member = sold.groupBy("customer_id").agg(
+        F.count_if(before).alias("sales_before"),
+        F.sum(F.when(before, F.col("price"))).alias("amount_before"),
+        F.count_if(~before).alias("sales_after"),
+        F.sum(F.when(~before, F.col("price"))).alias("amount_after"),
+    )
+    joined = dated.join(per_member, "customer_id", "left")
+    return joined.select(
+        "customer_id",
+        "join_date",
+        F.coalesce(F.col("sales_before"), F.lit(0)).alias("sales_before"),
+        "amount_before",
+        F.coalesce(F.col("sales_after"), F.lit(0)).alias("sales_after"),
+        "amount_after",
+    )
+
+
+MEMBER_SPEND_BEFORE_AFTER_SQL = """
+WITH s AS (
+  SELECT s.customer_id, s.order_date, m.price, b.join_date
+  FROM diner_sales s JOIN menu m ON s.product_id = m.product_id
+  JOIN members b ON s.customer_id = b.customer_id
+  WHERE s.order_date IS NOT NULL AND b.join_date IS NOT NULL),
+a AS (
+  SELECT customer_id,
+         count_if(order_date < join_date) AS sales_before,
+         sum(CASE WHEN order_date < join_date THEN price END) AS amount_before,
+         count_if(order_date >= join_date) AS sales_after,
+         sum(CASE WHEN order_date >= join_date THEN price END) AS amount_after
+  FROM s GROUP BY customer_id)
+SELECT b.customer_id, b.join_date,
+       CAST(coalesce(a.sales_before, 0) AS BIGINT) AS sales_before, CAST(a.amount_before AS BIGINT) AS amount_before,
+       CAST(coalesce(a.sales_after, 0) AS BIGINT) AS sales_after, CAST(a.amount_after AS BIGINT) AS amount_after
+FROM members b LEFT JOIN a ON b.customer_id = a.customer_id
+WHERE b.join_date IS NOT NULL
+"""
+
+
 # Readers over a root folder of raw tables.
 
 
@@ -523,3 +570,8 @@ def run_member_purchase_rank(spark: SparkSession, root: str) -> DataFrame:
 def run_customer_loyalty_summary(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return customer_loyalty_summary(t.diner_sales, t.members, t.menu)
+
+
+def run_member_spend_before_after(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return member_spend_before_after(t.diner_sales, t.members, t.menu)

@@ -65,7 +65,8 @@ def deliveries_by_runner_orders(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Delivered orders per runner, each order once."""
     with_lines = lines.select("order_id").distinct()
     kept = delivered(runs).select("order_id", "runner_id").join(with_lines, "order_id", "left_semi")
-    return kept.groupBy("runner_id").agg(F.count_distinct("order_id").alias("successful_orders"))
+    # runner_orders holds each order_id once, so counting rows counts distinct orders.
+    return kept.groupBy("runner_id").agg(F.count(F.lit(1)).alias("successful_orders"))
 
 
 DELIVERIES_BY_RUNNER_ORDERS_SQL = """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fixtures import frames
+from fixtures import d, frames
 from orderlens.plans import delivery, ingredients, loyalty, orders, pricing
 
 
@@ -54,6 +54,14 @@ def test_pre_membership_and_points(t):
     assert rows(loyalty.promo_points_intended(s, b, m)) == [("A", 1070), ("B", 320)]
 
 
+def test_member_spend_before_after(t):
+    s, b, m = t["diner_sales"], t["members"], t["menu"]
+    # D joined but never bought: zeros and no amounts.
+    assert rows(loyalty.member_spend_before_after(s, b, m)) == [
+        ("A", d(1, 10), 3, 24, 5, 43), ("B", d(1, 28), 2, 10, 2, 22), ("D", d(1, 5), 0, None, 0, None)
+    ]
+
+
 def test_member_flag_and_rank(t):
     s, b, m = t["diner_sales"], t["members"], t["menu"]
     flagged = loyalty.sales_member_flag(s, b, m).collect()
