@@ -67,7 +67,7 @@ DELIVERY_ANALYSES: dict[str, Analysis] = {
 
 
 def run_analyses(
-    spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis], concurrency: int = 4
+    spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis], concurrency: int = 8
 ) -> DataFrame:
     """Run each analysis over the raw tables at ``root``, store it under
     ``<target>/<name>`` and return ``(analysis, rows)`` for the stored tables.
