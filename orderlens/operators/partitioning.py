@@ -12,7 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already arrive in many file splits, so this is a no-op at scale; it
     matters when a small unsplittable file would leave all per-row array work to one
     task. The round-robin repartition is deterministic on retry (rows are sorted
-    before they are distributed).
+    before they are distributed). Apply it to a scan: counting the partitions of a plan
+    with shuffles would run those shuffles.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

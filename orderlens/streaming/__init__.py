@@ -5,6 +5,12 @@ Spark's checkpointed state store and writes the keys a micro-batch changed to an
 log, from which the current result is read.
 """
 
-from orderlens.streaming.incremental import current_result, run_to_completion, start_incremental, stream_source
+from orderlens.streaming.incremental import (
+    compact,
+    current_result,
+    run_to_completion,
+    start_incremental,
+    stream_source,
+)
 
-__all__ = ["current_result", "run_to_completion", "start_incremental", "stream_source"]
+__all__ = ["compact", "current_result", "run_to_completion", "start_incremental", "stream_source"]

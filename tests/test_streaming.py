@@ -10,7 +10,7 @@ from orderlens.plans import loyalty, orders, pricing
 from orderlens.sources.schemas import CUSTOMER_ORDERS, DINER_SALES
 from orderlens.sources.tables import RawTables
 from orderlens.streaming import analyses as S
-from orderlens.streaming.incremental import run_to_completion, stream_source
+from orderlens.streaming.incremental import compact, current_result, run_to_completion, stream_source
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
@@ -69,3 +69,26 @@ def test_loyalty_stream_in_pieces(spark, scratch_dir):
         current = run_to_completion(spark, S.loyalty_points_updates(stream, t.menu), ["customer_id"], folder)
     expected = loyalty.loyalty_points(sales, t.menu).toPandas()
     assert_same_rows(current.toPandas(), expected)
+
+
+def test_compaction_keeps_the_result(spark, scratch_dir):
+    root = data_root("odd")
+    t = RawTables(spark, root)
+    landing = os.path.join(scratch_dir, "sales")
+    os.makedirs(landing)
+    folder = os.path.join(scratch_dir, "state")
+    sales = t.diner_sales
+    months = [F.month("order_date") == m for m in range(1, 13)] + [F.col("order_date").isNull()]
+    for i, part in enumerate(months):
+        sales.where(part).write.parquet(os.path.join(landing, f"part-{i}"))
+        stream = stream_source(spark, os.path.join(landing, "*"), DINER_SALES)
+        # Compact every few batches, so reads combine a snapshot with later batches.
+        current = run_to_completion(spark, S.loyalty_points_updates(stream, t.menu), ["customer_id"], folder, compact_after=3)
+    expected = loyalty.loyalty_points(sales, t.menu).toPandas()
+    assert_same_rows(current.toPandas(), expected)
+    schema = current.schema
+    snapshots = os.path.join(folder, "snapshots")
+    compact(spark, os.path.join(folder, "result"), ["customer_id"], schema, snapshots)
+    after = current_result(spark, os.path.join(folder, "result"), ["customer_id"], schema, snapshots)
+    assert_same_rows(after.toPandas(), expected)
+    assert os.path.isdir(snapshots)
