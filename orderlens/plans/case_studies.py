@@ -1,8 +1,9 @@
 """Batch jobs that run a whole family of analyses and store every result.
 
-Each analysis is written as its own Parquet table under ``<target>/<analysis>``,
-replacing an earlier run's output. The returned DataFrame lists the analyses with the
-row count of each stored table.
+Each run stores every analysis as its own Parquet table inside a new version of the
+target (``<version>/<analysis>``, see :mod:`orderlens.sources.sinks`), which replaces
+what readers of the target see. The returned DataFrame lists the analyses with the row
+count of each stored table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import delivery, ingredients, loyalty, orders, pricing
-from orderlens.sources.sinks import write_table
+from orderlens.sources.sinks import new_version, publish, write_table
 from orderlens.sources.storage import job_folder
 
 Analysis = Callable[[SparkSession, str], DataFrame]
@@ -69,21 +70,24 @@ DELIVERY_ANALYSES: dict[str, Analysis] = {
 def run_analyses(
     spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis], concurrency: int = 8
 ) -> DataFrame:
-    """Run each analysis over the raw tables at ``root``, store it under
-    ``<target>/<name>`` and return ``(analysis, rows)`` for the stored tables.
+    """Run each analysis over the raw tables at ``root``, store it as ``<name>`` in a new
+    version of ``target`` and return ``(analysis, rows)`` for the stored tables.
 
     Up to ``concurrency`` analyses are written at the same time as separate Spark jobs,
     so the small stages of one analysis do not leave the cluster idle.
     """
 
+    version = new_version(target)
+
     def store(name: str) -> DataFrame:
         result = analyses[name](spark, root)
-        path = write_table(result, f"{target}/{name}")
+        path = write_table(result, f"{version}/{name}")
         stored = spark.read.schema(result.schema).parquet(path)
         return stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         summaries = list(pool.map(store, analyses))
+    publish(spark, target, version)
     combined = summaries[0]
     for s in summaries[1:]:
         combined = combined.unionByName(s)

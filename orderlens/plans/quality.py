@@ -1,8 +1,9 @@
 """Typed, validated tables built from the raw feeds.
 
 These are batch jobs: each returns the lazy result and has a ``write_*`` companion that
-stores it (replacing an earlier run's output). Downstream jobs can read the typed
-tables instead of re-parsing the raw text.
+stores it as a new version of its target (see :mod:`orderlens.sources.sinks`), which
+replaces what readers of the target see. Downstream jobs can read the typed tables
+instead of re-parsing the raw text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import id_array, km_value, leading_number, present_or_null
 from orderlens.functions.time import parse_local_timestamp
 from orderlens.plans.ingredients import split_ids_sql
-from orderlens.sources.sinks import read_written, write_table
+from orderlens.sources.sinks import new_version, publish, read_written, write_table
 from orderlens.sources.storage import job_folder
 from orderlens.sources.tables import RawTables
 
@@ -108,36 +109,43 @@ SELECT * FROM v WHERE reason IS NOT NULL
 """
 
 
+def _store(spark: SparkSession, result: DataFrame, target: str) -> DataFrame:
+    version = new_version(target)
+    write_table(result, version)
+    publish(spark, target, version)
+    return read_written(spark, version, result)
+
+
 def write_clean_customer_orders(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the typed order lines to ``target`` (replacing it) and return the stored table."""
-    result = clean_customer_orders(RawTables(spark, root).customer_orders)
-    return read_written(spark, write_table(result, target), result)
+    """Store the typed order lines as a new version of ``target`` and return it."""
+    return _store(spark, clean_customer_orders(RawTables(spark, root).customer_orders), target)
 
 
 def write_clean_runner_orders(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the typed runner orders to ``target`` (replacing it) and return the stored table."""
-    result = clean_runner_orders(RawTables(spark, root).runner_orders)
-    return read_written(spark, write_table(result, target), result)
+    """Store the typed runner orders as a new version of ``target`` and return it."""
+    return _store(spark, clean_runner_orders(RawTables(spark, root).runner_orders), target)
 
 
 def write_sales_validation(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Split the sales into ``<target>/validated`` (passing rows, unchanged columns) and
-    ``<target>/quarantine`` (failing rows with their reason).
+    """Split the sales into ``validated`` (passing rows, unchanged columns) and
+    ``quarantine`` (failing rows with their reason) tables inside a new version of
+    ``target``.
 
-    The validation is written once, partitioned by outcome, and both outputs are read
+    The validation is written once, partitioned by outcome, and both tables are read
     from it, so the menu join runs a single time.
     """
     t = RawTables(spark, root)
+    version = new_version(target)
     checked = validate_diner_sales(t.diner_sales, t.menu).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "validated").otherwise("quarantine")
     )
-    staged = f"{target}/_checked"
-    write_table(checked, staged, partition_by=["outcome"])
+    staged = write_table(checked, f"{version}/_checked", partition_by=["outcome"])
     stored = spark.read.schema(checked.schema).parquet(staged)
     passed = stored.where(F.col("outcome") == "validated").select(*t.diner_sales.columns)
     failed = stored.where(F.col("outcome") == "quarantine").select("customer_id", "order_date", "product_id", "reason")
-    passed_path = write_table(passed, f"{target}/validated")
-    failed_path = write_table(failed, f"{target}/quarantine")
+    passed_path = write_table(passed, f"{version}/validated")
+    failed_path = write_table(failed, f"{version}/quarantine")
+    publish(spark, target, version)
     return read_written(spark, passed_path, passed), read_written(spark, failed_path, failed)
 
 

@@ -1,10 +1,10 @@
 """Running a streaming aggregation into an update log, and reading its current state.
 
-The sink is idempotent per micro-batch: batch ``N`` writes its updated rows to
-``<log>/batch_id=N`` with overwrite semantics. If a job dies after writing but before
-Spark commits the batch, the restarted query replays batch ``N`` with the same input and
-state and overwrites the same folder, so no key is lost or counted twice. The current
-result is, per key, the row of the highest batch that touched it.
+Batch ``N`` appends its updated rows to ``<log>/batch_id=N``. If a job dies after
+writing but before Spark commits the batch, the restarted query replays batch ``N``
+from the same input and checkpointed state, so it appends the same rows again; since
+the current result is, per key, a row of the highest batch that touched it, the repeat
+changes nothing, and no key is lost or counted twice.
 
 So that reading the result does not slow down as batches accumulate, the log can be
 compacted: the current result up to batch ``N`` is written as ``<snapshots>/upto=N`` and
@@ -55,7 +55,7 @@ def start_incremental(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
 
     writer = result.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -105,7 +105,7 @@ def compact(
     if newest is None or newest == _latest_snapshot(spark, snapshots):
         return None
     current = current_result(spark, output, keys, schema, snapshots)
-    current.write.mode("overwrite").parquet(f"{snapshots}/upto={newest}")
+    current.write.mode("append").parquet(f"{snapshots}/upto={newest}")
     return newest
 
 

@@ -1,10 +1,13 @@
 """Typed-table and validation jobs against DuckDB, plus their write behaviour."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck_query
 from orderlens.plans import quality as Q
+from orderlens.sources.sinks import read_latest
 from orderlens.sources.tables import RawTables
 
 CASES = [
@@ -26,9 +29,12 @@ def test_matches_duckdb(spark, dataset, run, sql):
 def test_rerun_replaces_output(spark, scratch_dir):
     root = data_root("odd")
     target = f"{scratch_dir}/clean"
-    first = Q.write_clean_runner_orders(spark, root, target).count()
-    second = Q.write_clean_runner_orders(spark, root, target).count()
-    assert first == second == RawTables(spark, root).runner_orders.count()
+    first = Q.write_clean_runner_orders(spark, root, target)
+    second = Q.write_clean_runner_orders(spark, root, target)
+    latest = read_latest(spark, target, second.schema)
+    assert first.count() == second.count() == latest.count() == RawTables(spark, root).runner_orders.count()
+    # The earlier version stays on disk; readers see only the newest one.
+    assert len([p for p in os.listdir(target) if p.startswith("version=")]) == 2
 
 
 def test_validation_split_is_whole(spark, scratch_dir):
