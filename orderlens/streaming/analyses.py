@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from orderlens.plans.common import delivered, picked_up
 from orderlens.plans.loyalty import sale_points
 from orderlens.plans.pricing import base_price, extras_charge
-from orderlens.sources.schemas import CUSTOMER_ORDERS, DINER_SALES
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.storage import job_folder
-from orderlens.sources.tables import RawTables
+from orderlens.sources.tables import RawTables, table_path
 from orderlens.streaming.incremental import run_to_completion, stream_source
 
 
@@ -52,8 +52,14 @@ def loyalty_points_updates(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return priced.groupBy("customer_id").agg(F.sum(points).alias("points"))
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Raw table ``name`` under ``root`` as a stream, whether it is one Parquet file or a
+    folder of files that keeps receiving new ones."""
+    return stream_source(spark, table_path(root, name) + "*", SCHEMAS[name])
+
+
 def _lines_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_source(spark, root, CUSTOMER_ORDERS, file_glob="customer_orders.parquet")
+    return table_stream(spark, root, "customer_orders")
 
 
 def run_hourly_volume_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -77,6 +83,6 @@ def run_daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_loyalty_points_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the restaurant sales under ``root`` and return points per customer so far."""
-    sales = stream_source(spark, root, DINER_SALES, file_glob="diner_sales.parquet")
+    sales = table_stream(spark, root, "diner_sales")
     result = loyalty_points_updates(sales, RawTables(spark, root).menu)
     return run_to_completion(spark, result, ["customer_id"], job_folder(spark, "loyalty_points_stream", root))
