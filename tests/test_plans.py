@@ -45,5 +45,5 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_usage_explodes_distinct_combinations_after_partial_aggregation(spark):
-    text = plan_text(ingredients.run_ingredient_usage(spark, data_root("sf0.001")))
+    text = plan_text(ingredients.run_ingredient_usage_intended(spark, data_root("sf0.001")))
     assert "partial_count" in text and "Generate" in text
