@@ -92,3 +92,28 @@ def test_compaction_keeps_the_result(spark, scratch_dir):
     after = current_result(spark, os.path.join(folder, "result"), ["customer_id"], schema, snapshots)
     assert_same_rows(after.toPandas(), expected)
     assert os.path.isdir(snapshots)
+
+
+def test_long_running_stream_picks_up_new_files(spark, scratch_dir):
+    from orderlens.streaming.incremental import start_incremental
+
+    root = data_root("odd")
+    t = RawTables(spark, root)
+    landing = os.path.join(scratch_dir, "lines")
+    os.makedirs(landing)
+    lines = t.customer_orders
+    lines.where(F.hour("order_time") < 12).write.parquet(os.path.join(landing, "am"))
+    stream = stream_source(spark, os.path.join(landing, "*"), CUSTOMER_ORDERS)
+    result = S.hourly_volume_updates(stream)
+    output, checkpoint = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "checkpoint")
+    query = start_incremental(result, output, checkpoint, available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        lines.where((F.hour("order_time") >= 12) | F.col("order_time").isNull()).write.parquet(
+            os.path.join(landing, "pm")
+        )
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = current_result(spark, output, ["hour_of_day"], result.schema)
+    assert_same_rows(current.toPandas(), orders.volume_by_hour(lines).toPandas())
