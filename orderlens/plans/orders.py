@@ -215,8 +215,10 @@ FROM customer_orders GROUP BY 1
 """
 
 
-def _order_weeks(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    weeks = lines.select("order_id", iso_week("order_time").alias("woy")).distinct()
+def _order_weeks(lines: DataFrame, runs: DataFrame, distinct: bool = True) -> DataFrame:
+    weeks = lines.select("order_id", iso_week("order_time").alias("woy"))
+    if distinct:
+        weeks = weeks.distinct()
     return weeks.join(runs.select("order_id", "runner_id"), "order_id")
 
 
@@ -234,8 +236,12 @@ GROUP BY 1
 
 
 def approx_active_runners_by_week(lines: DataFrame, runs: DataFrame, rsd: float = RUNNERS_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct runners per ISO week of the order time, from sketches."""
-    return _order_weeks(lines, runs).groupBy("woy").agg(
+    """Estimated distinct runners per ISO week of the order time, from sketches.
+
+    Sketches ignore repeated values, so the order lines join the runner orders without
+    first being reduced to distinct (order, week) pairs.
+    """
+    return _order_weeks(lines, runs, distinct=False).groupBy("woy").agg(
         F.approx_count_distinct("runner_id", rsd).cast("double").alias("approx_runner_count")
     )
 
