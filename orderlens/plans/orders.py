@@ -246,6 +246,47 @@ def approx_active_runners_by_week(lines: DataFrame, runs: DataFrame, rsd: float
     )
 
 
+def customer_delivery_summary(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per pizza customer: distinct orders, pizzas, delivered pizzas, pizzas with
+    any change, and the first and last order time.
+
+    Lines join the runner orders on ``order_id`` first; the per-(customer, order)
+    aggregation then reuses the join's partitioning, and only the small per-order rows
+    are shuffled by customer, with map-side combining for a heavy customer.
+    """
+    changed = ~(is_missing("exclusions") & is_missing("extras"))
+    ok = delivered(runs).select("order_id", F.lit(True).alias("ok"))
+    joined = lines.select("order_id", "customer_id", "order_time", changed.alias("changed")).join(
+        ok, "order_id", "left"
+    )
+    per_order = joined.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("ok").isNotNull()).alias("delivered_n"),
+        F.count_if("changed").alias("changed_n"),
+        F.min("order_time").alias("first_time"),
+        F.max("order_time").alias("last_time"),
+    )
+    return per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("n").alias("pizzas"),
+        F.sum("delivered_n").alias("delivered_pizzas"),
+        F.sum("changed_n").alias("changed_pizzas"),
+        F.min("first_time").alias("first_order_time"),
+        F.max("last_time").alias("last_order_time"),
+    )
+
+
+CUSTOMER_DELIVERY_SUMMARY_SQL = """
+SELECT c.customer_id, CAST(count(DISTINCT c.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS pizzas,
+       CAST(count_if(r.duration IS NOT NULL AND r.duration <> 'null') AS BIGINT) AS delivered_pizzas,
+       CAST(count_if(NOT ((c.exclusions IS NULL OR c.exclusions IN ('', 'null'))
+                          AND (c.extras IS NULL OR c.extras IN ('', 'null')))) AS BIGINT) AS changed_pizzas,
+       min(c.order_time) AS first_order_time, max(c.order_time) AS last_order_time
+FROM customer_orders c LEFT JOIN runner_orders r ON c.order_id = r.order_id
+GROUP BY c.customer_id
+"""
+
+
 def run_items_ordered(spark: SparkSession, root: str) -> DataFrame:
     return items_ordered(RawTables(spark, root).customer_orders)
 
@@ -317,3 +358,8 @@ def run_active_runners_by_week(spark: SparkSession, root: str) -> DataFrame:
 def run_approx_active_runners_by_week(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return approx_active_runners_by_week(t.customer_orders, t.runner_orders)
+
+
+def run_customer_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return customer_delivery_summary(t.customer_orders, t.runner_orders)

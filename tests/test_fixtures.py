@@ -93,6 +93,13 @@ def test_order_counts(t):
     assert rows(orders.active_runners_by_week(lines, runs)) == [(1, 3), (53, 1)]
 
 
+def test_customer_delivery_summary(t):
+    got = {r.customer_id: tuple(r)[1:5] for r in orders.customer_delivery_summary(t["customer_orders"], t["runner_orders"]).collect()}
+    # 11: orders 1 and 3, four pizzas all delivered, two changed; 12: orders 2 and 5, one
+    # delivered, none changed; 13: order 4, cancelled, changed.
+    assert got == {11: (2, 4, 4, 2), 12: (2, 2, 1, 0), 13: (1, 1, 0, 1)}
+
+
 def test_delivery_measures(t):
     lines, runs = t["customer_orders"], t["runner_orders"]
     assert rows(delivery.avg_pickup_minutes(lines, runs)) == [(1, 12.5), (2, 20.0)]
