@@ -45,3 +45,11 @@ def test_validation_split_is_whole(spark, scratch_dir):
     assert passed.columns == ["customer_id", "order_date", "product_id"]
     assert set(r.reason for r in failed.select("reason").distinct().collect()) <= set(Q.QUARANTINE_REASONS)
     assert failed.where(F.col("reason").isNull()).count() == 0
+
+
+def test_unpublished_target_has_no_latest(spark, scratch_dir):
+    from orderlens.sources.sinks import latest_version
+
+    assert latest_version(spark, f"{scratch_dir}/never-written") is None
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, f"{scratch_dir}/never-written", RawTables(spark, data_root("odd")).menu.schema)
