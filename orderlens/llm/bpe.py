@@ -2,8 +2,8 @@
 
 A text is split by the tokenizer's pattern and each piece is encoded on its own. All
 tokens that occur in a piece are found by one Aho-Corasick pass over its bytes, which
-are mapped to Latin-1 characters because the automaton reads text. The encoder then
-walks from left to right, takes the longest token at each place and steps back when two
+are mapped to Latin-1 characters because the automaton reads text. The encoder walks
+from left to right, takes the longest token at each place and steps back when two
 neighbours could not both survive the merges. That test depends on the two tokens alone
 and is remembered, and a place that led nowhere is never entered again, so the work is
 linear in the piece and the result is exactly the one that the merges give.
@@ -73,9 +73,13 @@ class BytePairEncoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        text = piece.decode("latin-1")
+        longest = [rank for _, (rank, _) in self.matcher.iter_long(text)]
+        if all(map(self.compatible, longest, longest[1:])):
+            return longest
         size = len(piece)
         choices: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, (rank, length) in self.matcher.iter(piece.decode("latin-1")):
+        for last, (rank, length) in self.matcher.iter(text):
             choices[last - length + 1].append((rank, last + 1))
         open_at = bytearray(b"\x01") * (size + 1)
         path: list[tuple[int, int]] = []
@@ -96,10 +100,10 @@ class BytePairEncoder:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives exactly these two tokens."""
-        if len(self.neighbours) > 4 * KNOWN_PIECES:
-            self.neighbours.clear()
         answer = self.neighbours.get((left, right))
         if answer is None:
+            if len(self.neighbours) > 4 * KNOWN_PIECES:
+                self.neighbours.clear()
             parts = merged(self.tokens[left] + self.tokens[right], self.ranks)
             answer = parts == [self.tokens[left], self.tokens[right]]
             self.neighbours[left, right] = answer
@@ -138,22 +142,30 @@ def _encoder(content: bytes) -> BytePairEncoder:
     return BytePairEncoder(parse_ranks(content))
 
 
-def encode_texts(df: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    df: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """``(id_col, token_ids)`` per row, ids packed as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and gives empty ids; a null id stays null; repeated rows
-    give repeated results. Strings that name special tokens are ordinary text. Other
-    columns are not read.
+    With ``decode``, a column ``decoded`` holds the bytes that the ids stand for, which shows the
+    round trip without a second pass. A null text counts as empty and gives empty ids; a null id
+    stays null; repeated rows give repeated results. Strings that name special tokens are
+    ordinary text. Other columns are not read.
     """
+    names = [id_col, "token_ids", "decoded"][: 2 + decode]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for rows in slices(batches):
             ids = [encoder.encode(text or "") for text in rows.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], [id_col, "token_ids"])
+            columns = [rows.column(0), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array(list(map(encoder.decode, ids)), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, token_ids binary")
+    schema = f"`{id_col}` {kind}, token_ids binary" + ", decoded binary" * decode
+    return df.select(id_col, text_col).mapInArrow(encode, schema)
 
 
 def decode_ids(df: DataFrame, ranks: Broadcast, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

@@ -17,7 +17,7 @@ from orderlens.llm.common import read_parquet
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(read_parquet(spark, root, "documents"), ranks), ranks)
+    decoded = bpe.encode_texts(read_parquet(spark, root, "documents"), ranks, decode=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

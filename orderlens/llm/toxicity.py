@@ -8,7 +8,6 @@ offending passage is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import slices
+from orderlens.llm.common import slices, utf8
 
 #: Bounds of what fitting holds in memory: labelled documents and marker words.
 SAMPLE_DOCUMENTS = 20_000
-MARKER_WORDS = 1_000
+MARKER_WORDS = 2_000
 #: Labelled documents that must hold a word before it can be a marker.
 LEAST_DOCUMENTS = 5
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
-_WORD = re.compile(r"[^\W\d_]+")
+#: Lower-cases A-Z, ends a line with every sentence and blanks all other ASCII but letters.
+_PLAIN = bytes(
+    10 if chr(c) in ".!?\n" else ord(chr(c).lower()) if c > 127 or chr(c).isalpha() else 32 for c in range(128)
+) + bytes(range(128, 256))
 
 
 @dataclass
@@ -34,18 +35,21 @@ class ToxicityModel:
     """Marker word weights of a sentence and its score without any marker (log-odds)."""
 
     base: float
-    weights: dict[str, float] = field(default_factory=dict)
+    weights: dict[bytes, float] = field(default_factory=dict)
 
-    def sentence_scores(self, text: str) -> list[tuple[str, float]]:
+    def sentence_scores(self, text: bytes) -> list[tuple[bytes, float]]:
         """Sentences that hold a marker word, each with its toxicity."""
-        if not self.weights.keys() & set(_WORD.findall(text.lower())):
+        plain = text.translate(_PLAIN)
+        if self.weights.keys().isdisjoint(plain.split()):
             return []
-        found = []
-        for sentence in _SENTENCE_END.split(text):
-            markers = self.weights.keys() & set(_WORD.findall(sentence.lower()))
+        found, start = [], 0
+        for sentence in plain.split(b"\n"):
+            stop = start + len(sentence) + 1
+            markers = self.weights.keys() & sentence.split()
             if markers:
                 odds = self.base + sum(self.weights[word] for word in sorted(markers))
-                found.append((sentence, float(_logistic(odds))))
+                found.append((text[start:stop].strip(), float(_logistic(odds))))
+            start = stop
         return found
 
     @staticmethod
@@ -131,8 +135,8 @@ def fit_toxicity(
         share = lambda found, total: (found + F.lit(0.5)) / F.lit(total + 1.0)
         bad, good = F.col("bad"), F.col("found") - F.col("bad")
         markers = [
-            row["word"]
-            for row in sample.mapInArrow(_document_words, "label int, words array<string>")
+            bytes(row["word"])
+            for row in sample.mapInArrow(_document_words, "label int, words array<binary>")
             .select("label", F.explode("words").alias("word"))
             .groupBy("word")
             .agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("found"))
@@ -146,10 +150,10 @@ def fit_toxicity(
 
         def sentence_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in slices(batches):
-                texts = [_SENTENCE_END.split((text or "").lower()) for text in rows.column(1).to_pylist()]
+                sentences = [text.translate(_PLAIN).split(b"\n") for text in utf8(rows.column(1))]
                 found = [
-                    [sorted(numbers[w] for w in words) for part in parts if (words := numbers.keys() & set(_WORD.findall(part)))]
-                    for parts in texts
+                    [sorted(numbers[word] for word in words) for part in parts if (words := numbers.keys() & part.split())]
+                    for parts in sentences
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["label", "sentences"]
@@ -167,8 +171,8 @@ def fit_toxicity(
 
 def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
-        words = [list(set(_WORD.findall((text or "").lower()))) for text in rows.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words, pa.list_(pa.string()))], ["label", "words"])
+        words = [list(set(text.translate(_PLAIN).split())) for text in utf8(rows.column(1))]
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words, pa.list_(pa.binary()))], ["label", "words"])
 
 
 def toxicity_column(model: ToxicityModel, text: Column) -> Column:
@@ -176,7 +180,7 @@ def toxicity_column(model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(model.sentence_scores(text or "")) for text in texts.to_pylist()], pa.float64())
+        return pa.array([model.score(model.sentence_scores(text)) for text in utf8(texts)], pa.float64())
 
     return score(text)
 
@@ -192,15 +196,15 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             scores, worst = [], []
-            for text in rows.column(1).to_pylist():
-                sentences = model.sentence_scores(text or "")
+            for text in utf8(rows.column(1)):
+                sentences = model.sentence_scores(text)
                 scores.append(model.score(sentences))
                 worst.append(max(sentences, key=lambda found: found[1], default=(None, None)))
             columns = [
                 rows.column(0),
                 pa.array(scores, pa.float64()),
                 pa.array([chance for _, chance in worst], pa.float64()),
-                pa.array([sentence for sentence, _ in worst], pa.string()),
+                pa.array([sentence and sentence.decode() for sentence, _ in worst], pa.string()),
             ]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "score", "worst_score", "worst_sentence"])
 
