@@ -29,7 +29,7 @@ from orderlens.llm.common import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A worker remembers the ids of the last one to two times this many pieces, up to a length.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 250_000
 KNOWN_LENGTH = 64
 
 
