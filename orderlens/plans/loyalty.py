@@ -29,6 +29,16 @@ def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return sales.join(menu.select("product_id", "product_name", "price"), "product_id", "inner")
 
 
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Sales as one row per customer, day and product, with their number ``n``.
+
+    Joins with ``members`` start from these rows. Spark cannot split a heavy customer
+    between such a join and an aggregation per customer, and this leaves any customer with a
+    number of rows that depends on days and products only.
+    """
+    return sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def sale_points(name: Column, price: Column, bonus_product: str = BONUS_PRODUCT) -> Column:
     """Points of one sale: ``POINTS_PER_UNIT`` per unit, doubled for the bonus product."""
     rate = F.when(name == F.lit(bonus_product), POINTS_PER_UNIT * BONUS_MULTIPLIER).otherwise(POINTS_PER_UNIT)
@@ -146,7 +156,7 @@ def _member_pick(sales: DataFrame, members: DataFrame, menu: DataFrame, directio
     known = F.col("product_id").isNotNull()
     tiebreak = [known.__invert__(), F.col("product_id")] if direction == "forward" else [known, F.col("product_id")]
     picked = asof_pick(
-        sales.where(F.col("order_date").isNotNull()),
+        daily_sales(sales.where(F.col("order_date").isNotNull())),
         members.where(F.col("join_date").isNotNull()),
         key="customer_id",
         time="order_date",
@@ -194,7 +204,7 @@ WHERE p.rn = 1
 
 
 def _pre_join_sales(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    before = sales.join(members.select("customer_id", "join_date"), "customer_id").where(
+    before = daily_sales(sales).join(members.select("customer_id", "join_date"), "customer_id").where(
         F.col("order_date") < F.col("join_date")
     )
     return priced_sales(before, menu)
@@ -208,7 +218,7 @@ def pre_membership_totals(sales: DataFrame, members: DataFrame, menu: DataFrame)
     return (
         _pre_join_sales(sales, members, menu)
         .groupBy("customer_id")
-        .agg(F.count_distinct("product_name").alias("total_items"), F.sum("price").alias("amount_spent"))
+        .agg(F.count_distinct("product_name").alias("total_items"), F.sum(F.col("price") * F.col("n")).alias("amount_spent"))
         .drop("customer_id")
     )
 
@@ -229,9 +239,9 @@ def pre_membership_totals_intended(sales: DataFrame, members: DataFrame, menu: D
         _pre_join_sales(sales, members, menu)
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("total_items"),
+            F.sum("n").alias("total_items"),
             F.count_distinct("product_name").alias("distinct_items"),
-            F.sum("price").alias("amount_spent"),
+            F.sum(F.col("price") * F.col("n")).alias("amount_spent"),
         )
     )
 
@@ -279,14 +289,14 @@ def promo_points(
 ) -> DataFrame:
     """Members' points from joining to ``cutoff`` (both inclusive), with 20 per unit on
     everything in the first week; purchases before joining are ignored."""
-    joined = sales.join(members.select("customer_id", "join_date"), "customer_id").where(
+    joined = daily_sales(sales).join(members.select("customer_id", "join_date"), "customer_id").where(
         (F.col("order_date") >= F.col("join_date")) & (F.col("order_date") <= F.lit(cutoff))
     )
     rate = _promo_rate(F.col("order_date"), F.col("join_date"), F.col("product_name"), bonus_product)
     return (
         priced_sales(joined, menu)
         .groupBy("customer_id")
-        .agg(F.sum(F.col("price") * rate).alias("points"))
+        .agg(F.sum(F.col("price") * F.col("n") * rate).alias("points"))
     )
 
 
@@ -310,14 +320,14 @@ def promo_points_intended(
 ) -> DataFrame:
     """Members' total points at ``cutoff``: purchases before joining earn normal rates,
     the first week after joining earns 20 per unit on everything."""
-    joined = sales.join(members.select("customer_id", "join_date"), "customer_id").where(
+    joined = daily_sales(sales).join(members.select("customer_id", "join_date"), "customer_id").where(
         F.col("order_date").isNotNull() & (F.col("order_date") <= F.lit(cutoff))
     )
     rate = _promo_rate(F.col("order_date"), F.col("join_date"), F.col("product_name"), bonus_product)
     return (
         priced_sales(joined, menu)
         .groupBy("customer_id")
-        .agg(F.sum(F.col("price") * rate).alias("points"))
+        .agg(F.sum(F.col("price") * F.col("n") * rate).alias("points"))
     )
 
 
@@ -337,12 +347,15 @@ def sales_member_flag(sales: DataFrame, members: DataFrame, menu: DataFrame) ->
     """Every menu sale with name, price and ``member``: ``'Y'`` when the customer had
     joined by that day (an undated sale of a member counts as ``'Y'``), else ``'N'``."""
     flagged = priced_sales(sales, menu).join(members.select("customer_id", "join_date"), "customer_id", "left")
-    member = (
+    return flagged.select("customer_id", "order_date", "product_name", "price", _member_flag().alias("member"))
+
+
+def _member_flag() -> Column:
+    return (
         F.when(F.col("join_date").isNull(), "N")
         .when(F.col("join_date") > F.col("order_date"), "N")
         .otherwise("Y")
     )
-    return flagged.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 
 
 SALES_MEMBER_FLAG_SQL = """
@@ -364,9 +377,9 @@ def member_purchase_rank(sales: DataFrame, members: DataFrame, menu: DataFrame)
     day of a customer rather than every sale, then joined back to the sales.
     """
     flagged = sales_member_flag(sales, members, menu)
-    per_day = flagged.where(F.col("member") == "Y").groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("__n")
-    )
+    days = daily_sales(sales).join(menu.select("product_id"), "product_id").groupBy("customer_id", "order_date")
+    days = days.agg(F.sum("n").alias("__n")).join(members.select("customer_id", "join_date"), "customer_id")
+    per_day = days.where(_member_flag() == "Y")
     by_day = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -448,15 +461,15 @@ def member_spend_before_after(sales: DataFrame, members: DataFrame, menu: DataFr
     the join day on, to compare buying before and after the programme. Members with no
     such sale get zeros (amounts stay NULL when no sale has a price)."""
     dated = members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
-    sold = priced_sales(sales.where(F.col("order_date").isNotNull()), menu).join(
+    sold = priced_sales(daily_sales(sales.where(F.col("order_date").isNotNull())), menu).join(
         dated.select(F.col("customer_id"), F.col("join_date").alias("__j")), "customer_id"
     )
     before = F.col("order_date") < F.col("__j")
     per_member = sold.groupBy("customer_id").agg(
-        F.count_if(before).alias("sales_before"),
-        F.sum(F.when(before, F.col("price"))).alias("amount_before"),
-        F.count_if(~before).alias("sales_after"),
-        F.sum(F.when(~before, F.col("price"))).alias("amount_after"),
+        F.sum(F.when(before, F.col("n")).otherwise(0)).alias("sales_before"),
+        F.sum(F.when(before, F.col("price") * F.col("n"))).alias("amount_before"),
+        F.sum(F.when(~before, F.col("n")).otherwise(0)).alias("sales_after"),
+        F.sum(F.when(~before, F.col("price") * F.col("n"))).alias("amount_after"),
     )
     joined = dated.join(per_member, "customer_id", "left")
     return joined.select(
@@ -490,9 +503,48 @@ WHERE b.join_date IS NOT NULL
 """
 
 
+def customer_retention_by_month(sales: DataFrame) -> DataFrame:
+    """How many customers come back in the months after the month of their first purchase.
+
+    One row per cohort month and month distance with a purchase. Customers are reduced to the months
+    they bought in before anything is joined, so repeated sales change nothing.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    months = sales.where(F.col("order_date").isNotNull()).select("customer_id", month).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.round(F.months_between("month", "cohort_month")).cast("int").alias("months_since")
+    active = months.join(first, "customer_id").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+CUSTOMER_RETENTION_BY_MONTH_SQL = """
+WITH f AS (SELECT customer_id, min(order_date) AS first FROM diner_sales WHERE order_date IS NOT NULL GROUP BY 1),
+a AS (
+  SELECT CAST(date_trunc('month', f.first) AS DATE) AS cohort_month,
+         CAST(date_diff('month', f.first, s.order_date) AS INTEGER) AS months_since,
+         count(DISTINCT s.customer_id) AS active
+  FROM diner_sales s JOIN f ON s.customer_id = f.customer_id WHERE s.order_date IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS size FROM f GROUP BY 1)
+SELECT a.cohort_month, a.months_since, CAST(c.size AS BIGINT) AS cohort_size, CAST(a.active AS BIGINT) AS active_customers,
+       a.active / c.size AS retention
+FROM a JOIN c ON a.cohort_month = c.cohort_month
+"""
+
+
 # Readers over a root folder of raw tables.
 
 
+def run_customer_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return customer_retention_by_month(RawTables(spark, root).diner_sales)
+
+
 def run_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return customer_spend(t.diner_sales, t.menu)

@@ -22,6 +22,7 @@ CASES = [
     (L.run_sales_member_flag, L.SALES_MEMBER_FLAG_SQL),
     (L.run_member_purchase_rank, L.MEMBER_PURCHASE_RANK_SQL),
     (L.run_customer_loyalty_summary, L.CUSTOMER_LOYALTY_SUMMARY_SQL),
+    (L.run_customer_retention_by_month, L.CUSTOMER_RETENTION_BY_MONTH_SQL),
     (L.run_member_spend_before_after, L.MEMBER_SPEND_BEFORE_AFTER_SQL),
 ]
 

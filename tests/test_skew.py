@@ -94,6 +94,25 @@ def test_heavy_join_partition_is_split(skew_session, skewed_root):
     assert "SortMergeJoin" in final and "skew=true" in final
 
 
+@pytest.mark.parametrize(
+    "run",
+    [
+        loyalty.run_promo_points,
+        loyalty.run_pre_membership_totals,
+        loyalty.run_first_item_as_member,
+        loyalty.run_last_item_before_joining,
+        loyalty.run_member_spend_before_after,
+    ],
+)
+def test_sales_are_reduced_before_members_join(skew_session, skewed_root, run):
+    """A heavy member's rows are counted per day and product below the join with members."""
+    plan = run(skew_session, skewed_root)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    reduced = [i for i, line in enumerate(plan) if "Aggregate" in line and "order_date" in line.split("]")[0] and "product_id" in line.split("]")[0]]
+    joins = [i for i, line in enumerate(plan) if "Join Inner" in line and "customer_id" in line]
+    assert reduced and joins and min(depth(plan[i]) for i in joins) < depth(plan[reduced[0]])
+
+
 def test_skewed_tables_are_skewed(spark, skewed_root):
     t = RawTables(spark, skewed_root)
     top = t.diner_sales.groupBy("customer_id").count().agg(F.max("count")).first()[0]
