@@ -13,7 +13,6 @@ from orderlens.functions.text import (
     is_present,
     km_value,
     leading_number,
-    metres_value,
     present_or_null,
     two_digit_number,
 )
@@ -33,7 +32,6 @@ __all__ = [
     "is_present",
     "km_value",
     "leading_number",
-    "metres_value",
     "present_or_null",
     "two_digit_number",
     "iso_week",

@@ -12,7 +12,7 @@ MISSING_TOKENS: tuple[str, ...] = ("", "null")
 _WHOLE_NUMBER = r"^[0-9]+$"
 # A comma-separated entry that is a whole number once spaces around it are trimmed.
 _WHOLE_NUMBER_ENTRY = r"(?:^|,) *([0-9]+) *(?=,|$)"
-_DECIMAL = r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,13 +58,6 @@ def km_value(c: Column | str) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
-def metres_value(c: Column | str) -> Column:
-    """Kilometres text as whole metres (``bigint``), for sums whose result must not
-    depend on the order in which rows are added."""
-    t = decimal_text(c)
-    return F.when(t.rlike(_DECIMAL), (t.try_cast("decimal(18,3)") * 1000).try_cast("bigint"))
-
-
 def leading_number(c: Column | str) -> Column:
     """All leading digits as a ``bigint`` (``'105 minutes'`` gives 105); NULL when none."""
     return F.regexp_substr(_col(c), F.lit("^[0-9]+")).try_cast("bigint")

@@ -7,14 +7,19 @@ column helpers of :mod:`orderlens.functions`, which return NULL instead of faili
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import km_value, leading_number, metres_value, two_digit_number
+from orderlens.functions.text import km_value, leading_number, two_digit_number
 from orderlens.functions.time import iso_week, minutes_crossed, parse_local_timestamp
-from orderlens.plans.common import lines_per_order, recorded
+from orderlens.plans.common import lines_per_order, picked_up, recorded
 from orderlens.sources.tables import RawTables
 
+# Sign-ups are counted in weeks that start here.
+SIGNUP_WEEKS_FROM = dt.date(2021, 1, 1)
+
 # Accuracy of the per-runner quantile sketches: the rank error is at most 1/accuracy of
 # a runner's orders.
 QUANTILE_ACCURACY = 10_000
@@ -71,30 +76,22 @@ GROUP BY r.runner_id
 
 
 def avg_distance_by_customer(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean delivery km per customer over order lines (a three-pizza order weighs three).
-
-    Distances are summed as whole metres and divided once, so the mean does not depend
-    on the order in which partial sums are combined.
-    """
+    """Mean delivery km per customer over order lines (a three-pizza order weighs three)."""
     per_customer_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    kept = runs.where(recorded("distance")).select("order_id", metres_value("distance").alias("m"))
+    kept = runs.where(recorded("distance")).select("order_id", km_value("distance").alias("km"))
     joined = per_customer_order.join(kept, "order_id")
-    mean = F.sum(F.col("m") * F.col("n")) / (F.sum(F.when(F.col("m").isNotNull(), F.col("n"))) * 1000)
+    mean = F.sum(F.col("km") * F.col("n")) / F.sum(F.when(F.col("km").isNotNull(), F.col("n")))
     return joined.groupBy("customer_id").agg(mean.alias("avg_distance"))
 
 
 _KM_TEXT_SQL = "trim(replace(r.distance, 'km', ''))"
-_METRES_SQL = (
-    f"CASE WHEN regexp_full_match({_KM_TEXT_SQL}, '[0-9]+(\\.[0-9]*)?|\\.[0-9]+') "
-    f"THEN CAST(TRY_CAST({_KM_TEXT_SQL} AS DECIMAL(18,3)) * 1000 AS BIGINT) END"
-)
 _KM_SQL = (
-    f"CASE WHEN regexp_full_match({_KM_TEXT_SQL}, '[0-9]+(\\.[0-9]*)?|\\.[0-9]+') "
+    f"CASE WHEN regexp_full_match({_KM_TEXT_SQL}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
     f"THEN TRY_CAST({_KM_TEXT_SQL} AS DOUBLE) END"
 )
 
 AVG_DISTANCE_BY_CUSTOMER_SQL = f"""
-SELECT c.customer_id, CAST(sum({_METRES_SQL}) AS DOUBLE) / (count({_METRES_SQL}) * 1000) AS avg_distance
+SELECT c.customer_id, avg({_KM_SQL}) AS avg_distance
 FROM customer_orders c JOIN runner_orders r ON c.order_id = r.order_id
 WHERE r.distance IS NOT NULL AND r.distance <> 'null'
 GROUP BY c.customer_id
@@ -304,7 +301,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per runner: orders, picked-up orders, lines carried (all and picked up) and km
     driven on picked-up orders (NULL when none has a readable distance)."""
     assigned = runs.select(
-        "order_id", "runner_id", recorded("pickup_time").alias("ok"), metres_value("distance").alias("m")
+        "order_id", "runner_id", recorded("pickup_time").alias("ok"), km_value("distance").alias("km")
     )
     joined = assigned.join(lines_per_order(lines), "order_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -313,7 +310,7 @@ def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.count_if(F.col("ok")).alias("picked_up_orders"),
         F.sum(n).alias("lines"),
         F.sum(F.when(F.col("ok"), n).otherwise(0)).alias("picked_up_lines"),
-        (F.sum(F.when(F.col("ok"), F.col("m"))) / 1000).alias("total_km"),
+        F.sum(F.when(F.col("ok"), F.col("km"))).alias("total_km"),
     )
 
 
@@ -324,8 +321,7 @@ SELECT r.runner_id, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(coalesce(n.n, 0)) AS BIGINT) AS lines,
        CAST(sum(CASE WHEN r.pickup_time IS NOT NULL AND r.pickup_time <> 'null' THEN coalesce(n.n, 0) ELSE 0 END)
             AS BIGINT) AS picked_up_lines,
-       CAST(sum(CASE WHEN r.pickup_time IS NOT NULL AND r.pickup_time <> 'null' THEN {_METRES_SQL} END) AS DOUBLE)
-            / 1000 AS total_km
+       sum(CASE WHEN r.pickup_time IS NOT NULL AND r.pickup_time <> 'null' THEN {_KM_SQL} END) AS total_km
 FROM runner_orders r LEFT JOIN n ON r.order_id = n.order_id
 GROUP BY r.runner_id
 """
@@ -385,11 +381,11 @@ def runner_weekly_performance(runs: DataFrame) -> DataFrame:
         "runner_id",
         iso_week(parse_local_timestamp("pickup_time")).alias("woy"),
         F.try_divide(km_value("distance"), leading_number("duration")).alias("speed"),
-        metres_value("distance").alias("m"),
+        km_value("distance").alias("km"),
     ).where(F.col("woy").isNotNull())
     return rows.groupBy("runner_id", "woy").agg(
         F.count(F.lit(1)).alias("orders"),
-        (F.sum("m") / 1000).alias("total_km"),
+        F.sum("km").alias("total_km"),
         F.avg("speed").alias("avg_speed"),
     )
 
@@ -398,14 +394,72 @@ RUNNER_WEEKLY_PERFORMANCE_SQL = f"""
 WITH s AS (
   SELECT r.runner_id, CAST(weekofyear({_PICKUP_SQL}) AS INTEGER) AS woy,
          TRY_CAST(regexp_extract(r.duration, '^[0-9]+') AS BIGINT) AS dur,
-         {_KM_SQL} AS dist, {_METRES_SQL} AS m
+         {_KM_SQL} AS dist
   FROM runner_orders r)
-SELECT runner_id, woy, CAST(count(*) AS BIGINT) AS orders, CAST(sum(m) AS DOUBLE) / 1000 AS total_km,
+SELECT runner_id, woy, CAST(count(*) AS BIGINT) AS orders, sum(dist) AS total_km,
        avg(CASE WHEN dur <> 0 THEN dist / dur END) AS avg_speed
 FROM s WHERE woy IS NOT NULL GROUP BY runner_id, woy
 """
 
 
+def order_ratings_summary(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean rating and share of rated deliveries, per courier and per number of pizzas.
+
+    Every delivered order weighs once in each breakdown. Ratings outside 1 to 5 and
+    ratings of orders that were not picked up are ignored.
+    """
+    stars = ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating")
+    orders = lines_per_order(lines).join(picked_up(runs).select("order_id", "runner_id"), "order_id")
+    views = F.array(
+        F.struct(F.lit("runner").alias("breakdown"), F.col("runner_id").alias("value")),
+        F.struct(F.lit("order_size").alias("breakdown"), F.col("n").alias("value")),
+    )
+    rated = orders.join(stars, "order_id", "left").select(F.explode(views).alias("view"), "rating")
+    return (
+        rated.groupBy("view.breakdown", "view.value")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating"))
+        .withColumn("rated_share", F.col("rated") / F.col("deliveries"))
+    )
+
+
+ORDER_RATINGS_SUMMARY_SQL = """
+WITH o AS (
+  SELECT r.runner_id, n.n, s.rating
+  FROM (SELECT order_id, count(*) AS n FROM customer_orders GROUP BY order_id) n
+  JOIN runner_orders r ON r.order_id = n.order_id
+  LEFT JOIN runner_ratings s ON s.order_id = r.order_id AND s.rating BETWEEN 1 AND 5
+  WHERE r.pickup_time IS NOT NULL AND r.pickup_time <> 'null'),
+v AS (SELECT 'runner' AS breakdown, runner_id AS value, rating FROM o UNION ALL SELECT 'order_size', n, rating FROM o)
+SELECT breakdown, value, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(rating) AS BIGINT) AS rated,
+       avg(rating) AS avg_rating, count(rating) / count(*) AS rated_share
+FROM v GROUP BY breakdown, value
+"""
+
+
+def runner_signups_by_week(runners: DataFrame, first_day: dt.date = SIGNUP_WEEKS_FROM) -> DataFrame:
+    """Couriers registered in each seven-day period counted from ``first_day``."""
+    start = F.lit(first_day)
+    week = F.date_add(start, (F.floor(F.datediff("registration_date", start) / 7) * 7).cast("int"))
+    since = runners.where(F.col("registration_date") >= start)
+    return since.groupBy(week.alias("week_start")).agg(F.count(F.lit(1)).alias("signups"))
+
+
+RUNNER_SIGNUPS_BY_WEEK_SQL = """
+SELECT CAST(DATE '2021-01-01' + CAST(7 * ((registration_date - DATE '2021-01-01') // 7) AS INTEGER) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS signups
+FROM runners WHERE registration_date >= DATE '2021-01-01' GROUP BY 1
+"""
+
+
+def run_order_ratings_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return order_ratings_summary(t.customer_orders, t.runner_orders, t.runner_ratings)
+
+
+def run_runner_signups_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return runner_signups_by_week(RawTables(spark, root).runners)
+
+
 def run_avg_pickup_minutes(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return avg_pickup_minutes(t.customer_orders, t.runner_orders)

@@ -14,11 +14,9 @@ from orderlens.functions.time import iso_week, weekday_abbrev
 from orderlens.plans.common import delivered, lines_per_order
 from orderlens.sources.tables import RawTables
 
-# Relative standard deviation of the distinct-count sketches. The error bounds asked of
-# the estimates (2 % for orders, 5 % per week) are about three and five standard
-# deviations wide. Smaller values cost sketch memory and merge time quadratically.
-ORDERS_SKETCH_RSD = 0.007
-RUNNERS_SKETCH_RSD = 0.01
+# Estimates of distinct values: relative error of one sketch, and hash buckets with a sketch each.
+SKETCH_RSD = 0.04
+SKETCH_BUCKETS = 64
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -37,13 +35,16 @@ def unique_orders(lines: DataFrame) -> DataFrame:
 UNIQUE_ORDERS_SQL = "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS unique_orders FROM customer_orders"
 
 
-def approx_unique_orders(lines: DataFrame, rsd: float = ORDERS_SKETCH_RSD) -> DataFrame:
-    """Estimated number of distinct orders from a HyperLogLog++ sketch.
+def approx_unique_orders(lines: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated number of distinct orders from small HyperLogLog++ sketches.
 
-    Sketches merge by register-wise maximum, so the estimate does not depend on row
-    order or partitioning, and the aggregation needs no shuffle of the order ids.
+    Order ids fall into hash buckets with a sketch each, and the errors of the estimates
+    average out in their sum. The estimate does not depend on row order or partitioning,
+    and no order id is shuffled.
     """
-    return lines.agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_unique_orders"))
+    buckets = lines.groupBy(F.pmod(F.xxhash64("order_id"), F.lit(SKETCH_BUCKETS)).alias("bucket"))
+    counts = buckets.agg(F.approx_count_distinct("order_id", rsd).alias("n"))
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("approx_unique_orders"))
 
 
 def deliveries_by_runner(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -235,15 +236,16 @@ GROUP BY 1
 """
 
 
-def approx_active_runners_by_week(lines: DataFrame, runs: DataFrame, rsd: float = RUNNERS_SKETCH_RSD) -> DataFrame:
+def approx_active_runners_by_week(lines: DataFrame, runs: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Estimated distinct runners per ISO week of the order time, from sketches.
 
     Sketches ignore repeated values, so the order lines join the runner orders without
     first being reduced to distinct (order, week) pairs.
     """
-    return _order_weeks(lines, runs, distinct=False).groupBy("woy").agg(
-        F.approx_count_distinct("runner_id", rsd).cast("double").alias("approx_runner_count")
-    )
+    bucket = F.pmod(F.xxhash64("runner_id"), F.lit(SKETCH_BUCKETS)).alias("bucket")
+    counts = _order_weeks(lines, runs, distinct=False).groupBy("woy", bucket)
+    counts = counts.agg(F.approx_count_distinct("runner_id", rsd).alias("n"))
+    return counts.groupBy("woy").agg(F.sum("n").cast("double").alias("approx_runner_count"))
 
 
 def customer_delivery_summary(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -47,6 +47,9 @@ RUNNER_ORDERS = _schema(
 PIZZA_NAMES = _schema(("pizza_id", LongType()), ("pizza_name", StringType()))
 PIZZA_RECIPES = _schema(("pizza_id", LongType()), ("toppings", StringType()))
 PIZZA_TOPPINGS = _schema(("topping_id", LongType()), ("topping_name", StringType()))
+# One row per registered courier, and one per order that its customer rated.
+RUNNERS = _schema(("runner_id", LongType()), ("registration_date", DateType()))
+RUNNER_RATINGS = _schema(("order_id", LongType()), ("rating", LongType()), ("rating_time", TimestampNTZType()))
 
 SCHEMAS: dict[str, StructType] = {
     "diner_sales": DINER_SALES,
@@ -54,6 +57,8 @@ SCHEMAS: dict[str, StructType] = {
     "menu": MENU,
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
+    "runners": RUNNERS,
+    "runner_ratings": RUNNER_RATINGS,
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,

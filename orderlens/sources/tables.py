@@ -25,7 +25,7 @@ def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFra
 
 
 class RawTables:
-    """Lazy accessors for the eight raw tables, from Parquet under a root folder or, with
+    """Lazy accessors for the raw tables, from Parquet under a root folder or, with
     ``database``, from tables of that name in the session catalog.
 
     Each attribute is a DataFrame; nothing is read until an action runs, so unused
