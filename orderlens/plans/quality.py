@@ -131,24 +131,60 @@ def write_sales_validation(spark: SparkSession, root: str, target: str) -> tuple
     ``quarantine`` (failing rows with their reason) tables inside a new version of
     ``target``.
 
-    The validation is written once, partitioned by outcome, and both tables are read
-    from it, so the menu join runs a single time.
+    Every sale is written once, to the table it belongs to.
     """
     t = RawTables(spark, root)
     version = new_version(target)
-    checked = validate_diner_sales(t.diner_sales, t.menu).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "validated").otherwise("quarantine")
-    )
-    staged = write_table(checked, f"{version}/_checked", partition_by=["outcome"])
-    stored = spark.read.schema(checked.schema).parquet(staged)
-    passed = stored.where(F.col("outcome") == "validated").select(*t.diner_sales.columns)
-    failed = stored.where(F.col("outcome") == "quarantine").select("customer_id", "order_date", "product_id", "reason")
+    checked = validate_diner_sales(t.diner_sales, t.menu)
+    return _store_split(spark, checked, target, version)
+
+
+def _store_split(spark: SparkSession, checked: DataFrame, target: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows without a ``reason`` to ``validated`` and the others to ``quarantine``."""
+    passed = checked.where(F.col("reason").isNull()).drop("reason")
+    failed = checked.where(F.col("reason").isNotNull())
     passed_path = write_table(passed, f"{version}/validated")
     failed_path = write_table(failed, f"{version}/quarantine")
     publish(spark, target, version)
     return read_written(spark, passed_path, passed), read_written(spark, failed_path, failed)
 
 
+def validate_customer_orders(lines: DataFrame, names: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every order line with ``reason``: the first check it fails, or NULL when it passes."""
+    known = names.select("pizza_id", F.lit(True).alias("__known")).distinct()
+    assigned = runs.select("order_id", F.lit(True).alias("__assigned")).distinct()
+    joined = lines.join(known, "pizza_id", "left").join(assigned, "order_id", "left")
+    reason = (
+        F.when(F.col("order_time").isNull(), "no_time")
+        .when(F.col("pizza_id").isNull(), "no_pizza")
+        .when(F.col("__known").isNull(), "unknown_pizza")
+        .when(F.col("__assigned").isNull(), "no_runner")
+    )
+    return joined.select(*lines.columns, reason.alias("reason"))
+
+
+CUSTOMER_ORDERS_QUARANTINE_SQL = """
+WITH v AS (
+  SELECT c.*, CASE WHEN c.order_time IS NULL THEN 'no_time'
+                   WHEN c.pizza_id IS NULL THEN 'no_pizza'
+                   WHEN c.pizza_id NOT IN (SELECT pizza_id FROM pizza_names) THEN 'unknown_pizza'
+                   WHEN c.order_id NOT IN (SELECT order_id FROM runner_orders) THEN 'no_runner' END AS reason
+  FROM customer_orders c)
+SELECT * FROM v WHERE reason IS NOT NULL
+"""
+
+
+def write_order_validation(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Split the order lines into ``validated`` and ``quarantine`` tables, as for the sales."""
+    t = RawTables(spark, root)
+    checked = validate_customer_orders(t.customer_orders, t.pizza_names, t.runner_orders)
+    return _store_split(spark, checked, target, new_version(target))
+
+
+def run_customer_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return write_order_validation(spark, root, job_folder(spark, "customer_orders_validation", root))[1]
+
+
 def run_clean_customer_orders(spark: SparkSession, root: str) -> DataFrame:
     return write_clean_customer_orders(spark, root, job_folder(spark, "clean_customer_orders", root))
 

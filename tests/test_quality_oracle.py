@@ -13,6 +13,7 @@ from orderlens.sources.tables import RawTables
 CASES = [
     (Q.run_clean_customer_orders, Q.CLEAN_CUSTOMER_ORDERS_SQL),
     (Q.run_clean_runner_orders, Q.CLEAN_RUNNER_ORDERS_SQL),
+    (Q.run_customer_orders_quarantine, Q.CUSTOMER_ORDERS_QUARANTINE_SQL),
     (Q.run_diner_sales_quarantine, Q.DINER_SALES_QUARANTINE_SQL),
 ]
 
