@@ -14,6 +14,10 @@ from orderlens.sources.storage import shared_root
 
 #: Rows turned into Python objects at a time.
 SLICE_ROWS = 256
+#: Rows that Spark hands to Python at a time while a result is stored; texts can be long.
+BATCH_ROWS = 1000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -31,7 +35,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/orderlens/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
