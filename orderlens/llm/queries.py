@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import ann, bpe, exact_dedup, line_dedup, mixing, pii, similarity_join, substring_dedup, toxicity
-from orderlens.llm.common import read_parquet
+from orderlens.llm.common import read_parquet, stored
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = bpe.encode_texts(read_parquet(spark, root, "documents"), ranks, decode=True)
-    return decoded.select(
+    digests = decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return stored(digests, "token-digests")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +43,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     documents, labels = read_parquet(spark, root, "documents"), read_parquet(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = toxicity.fit_toxicity(documents, labels.where(~held_out))
-    scores = toxicity.score_toxicity(documents, model)
+    scores = stored(toxicity.score_toxicity(documents, model), "toxicity-scores")
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),
