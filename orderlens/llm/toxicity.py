@@ -1,14 +1,15 @@
 """Toxicity by multiple-instance learning: documents carry labels, sentences get scores.
 
-A sentence's chance of being toxic is a logistic function of the marker words in it, and
+A sentence's chance of being toxic is a logistic function of the markers in it, and
 a document is toxic unless every sentence is clean: the scores combine by noisy-or. The
 weights are fitted to document labels only, and the sentence scores then show where the
-offending passage is.
+offending passage is. Markers are words and word beginnings, so an inflected or compound form
+counts even if no labelled document holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import slices, utf8
 
-#: Bounds of what fitting holds in memory: labelled documents and marker words.
+#: Bounds of what fitting holds in memory: labelled documents and markers.
 SAMPLE_DOCUMENTS = 20_000
 MARKER_WORDS = 2_000
-#: Labelled documents that must hold a word before it can be a marker.
+#: Labelled documents that must hold a word before it can be a marker, and how many standard
+#: errors its shares of toxic and clean documents must lie apart.
 LEAST_DOCUMENTS = 5
+LEAST_ERRORS = 3
+#: Bytes of a word that count as its beginning.
+STEM_BYTES = 5
 
 #: Lower-cases A-Z, ends a line with every sentence and blanks all other ASCII but letters.
 _PLAIN = bytes(
@@ -30,22 +35,28 @@ _PLAIN = bytes(
 ) + bytes(range(128, 256))
 
 
+def word_features(words: Iterable[bytes]) -> set[bytes]:
+    """The distinct words and their beginnings, which end in ``*``."""
+    words = set(words)
+    return words | {word[:STEM_BYTES] + b"*" for word in words if len(word) >= STEM_BYTES}
+
+
 @dataclass
 class ToxicityModel:
-    """Marker word weights of a sentence and its score without any marker (log-odds)."""
+    """Marker weights of a sentence and its score without any marker (log-odds)."""
 
     base: float
     weights: dict[bytes, float] = field(default_factory=dict)
 
     def sentence_scores(self, text: bytes) -> list[tuple[bytes, float]]:
-        """Sentences that hold a marker word, each with its toxicity."""
+        """Sentences that hold a marker, each with its toxicity."""
         plain = text.translate(_PLAIN)
-        if self.weights.keys().isdisjoint(plain.split()):
+        if self.weights.keys().isdisjoint(word_features(plain.split())):
             return []
         found, start = [], 0
         for sentence in plain.split(b"\n"):
             stop = start + len(sentence) + 1
-            markers = self.weights.keys() & sentence.split()
+            markers = self.weights.keys() & word_features(sentence.split())
             if markers:
                 odds = self.base + sum(self.weights[word] for word in sorted(markers))
                 found.append((text[start:stop].strip(), float(_logistic(odds))))
@@ -117,8 +128,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks with 0 or 1; null labels are left out.
 
     At most ``sample_documents`` labels (chosen by hash of the id, so reruns agree) set
-    the markers and the weights. Words become markers when they are more than twice as
-    frequent in toxic documents. Without toxic examples every score is low.
+    the markers and the weights. Words and their beginnings become markers when they are more
+    than twice as frequent in toxic documents, beyond what chance explains. Without toxic examples every score is low.
     """
     chosen = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -134,6 +145,9 @@ def fit_toxicity(
         toxic, clean = counts.get(1, 0), counts.get(0, 0)
         share = lambda found, total: (found + F.lit(0.5)) / F.lit(total + 1.0)
         bad, good = F.col("bad"), F.col("found") - F.col("bad")
+        overall = F.col("found") / (toxic + clean)
+        error = F.sqrt(overall * (1 - overall) * (1 / max(1, toxic) + 1 / max(1, clean)))
+        apart = bad / max(1, toxic) - good / max(1, clean)
         markers = [
             bytes(row["word"])
             for row in sample.mapInArrow(_document_words, "label int, words array<binary>")
@@ -141,7 +155,7 @@ def fit_toxicity(
             .groupBy("word")
             .agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("found"))
             .where(F.col("found") >= LEAST_DOCUMENTS)
-            .where(share(bad, toxic) > 2 * share(good, clean))
+            .where((share(bad, toxic) > 2 * share(good, clean)) & (apart >= LEAST_ERRORS * error))
             .orderBy(F.desc(share(bad, toxic) - share(good, clean)), "word")
             .limit(marker_words)
             .collect()
@@ -152,7 +166,7 @@ def fit_toxicity(
             for rows in slices(batches):
                 sentences = [text.translate(_PLAIN).split(b"\n") for text in utf8(rows.column(1))]
                 found = [
-                    [sorted(numbers[word] for word in words) for part in parts if (words := numbers.keys() & part.split())]
+                    [sorted(numbers[word] for word in words) for part in parts if (words := numbers.keys() & word_features(part.split()))]
                     for parts in sentences
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -171,7 +185,7 @@ def fit_toxicity(
 
 def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
-        words = [list(set(text.translate(_PLAIN).split())) for text in utf8(rows.column(1))]
+        words = [list(word_features(text.translate(_PLAIN).split())) for text in utf8(rows.column(1))]
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words, pa.list_(pa.binary()))], ["label", "words"])
 
 

@@ -240,14 +240,15 @@ def test_toxicity_on_held_out_documents(spark, nothing):
         if i % 4 == 0:
             sentences.insert(rng.randrange(len(sentences)), f"You are {rng.choice(insults)} and {rng.choice(insults)}!")
         rows.append((i, " ".join(sentences), int(i % 4 == 0)))
-    rows += [(400, None, None), (401, "", None)]
+    rows += [(400, None, None), (401, "", None), (402, "What blorgishness this is.", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(df, df.where("doc_id % 3 > 0"))
     scores = {r.doc_id: r for r in toxicity.score_toxicity(df, model).collect()}
-    assert len(scores) == 402
+    assert len(scores) == 403
     right = [(scores[i].score >= 0.3) == bool(label) for i, _, label in rows[:400] if i % 3 == 0]
     assert np.mean(right) > 0.97
     assert "You are" in scores[0].worst_sentence
+    assert scores[402].score >= 0.3 > scores[401].score
     column = df.select("doc_id", toxicity.toxicity_column(model, F.col("text")).alias("score"))
     assert collected(column, "doc_id", "score") == sorted((i, r.score) for i, r in scores.items())
     assert toxicity.score_toxicity(nothing, toxicity.fit_toxicity(nothing, df)).count() == 0
