@@ -240,7 +240,7 @@ def test_toxicity_on_held_out_documents(spark, nothing):
         if i % 4 == 0:
             sentences.insert(rng.randrange(len(sentences)), f"You are {rng.choice(insults)} and {rng.choice(insults)}!")
         rows.append((i, " ".join(sentences), int(i % 4 == 0)))
-    rows += [(400, None, None), (401, "", None), (402, "What blorgishness this is.", None)]
+    rows += [(400, None, None), (401, "", None), (402, "Such blorgishness, such snarfydom.", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(df, df.where("doc_id % 3 > 0"))
     scores = {r.doc_id: r for r in toxicity.score_toxicity(df, model).collect()}
