@@ -47,6 +47,8 @@ RUNNER_ORDERS = _schema(
 PIZZA_NAMES = _schema(("pizza_id", LongType()), ("pizza_name", StringType()))
 PIZZA_RECIPES = _schema(("pizza_id", LongType()), ("toppings", StringType()))
 PIZZA_TOPPINGS = _schema(("topping_id", LongType()), ("topping_name", StringType()))
+# What one portion of a topping costs, in hundredths of a currency unit.
+TOPPING_COSTS = _schema(("topping_id", LongType()), ("unit_cost", LongType()))
 # One row per registered courier, and one per order that its customer rated.
 RUNNERS = _schema(("runner_id", LongType()), ("registration_date", DateType()))
 RUNNER_RATINGS = _schema(("order_id", LongType()), ("rating", LongType()), ("rating_time", TimestampNTZType()))
@@ -62,4 +64,5 @@ SCHEMAS: dict[str, StructType] = {
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,
+    "topping_costs": TOPPING_COSTS,
 }
