@@ -2,18 +2,17 @@
 
 from orderlens.operators.cleaning import clean_missing, parse_measures
 from orderlens.operators.lists import decode_id_list, explode_id_list, resolve_components
-from orderlens.operators.lookup import LOOKUP_LIMIT, bounded_map
+from orderlens.operators.lookup import lookup_map
 from orderlens.operators.selection import asof_pick, top_with_ties
 from orderlens.operators.time import elapsed_minutes
 
 __all__ = [
-    "LOOKUP_LIMIT",
     "asof_pick",
-    "bounded_map",
     "clean_missing",
     "decode_id_list",
     "elapsed_minutes",
     "explode_id_list",
+    "lookup_map",
     "parse_measures",
     "resolve_components",
     "top_with_ties",

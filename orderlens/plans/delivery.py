@@ -20,6 +20,9 @@ from orderlens.sources.tables import RawTables
 # Sign-ups are counted in weeks that start here.
 SIGNUP_WEEKS_FROM = dt.date(2021, 1, 1)
 
+# Deliveries picked up before this day teach the forecast; later ones are predicted.
+FORECAST_FROM = dt.date(2021, 12, 1)
+
 # Accuracy of the per-runner quantile sketches: the rank error is at most 1/accuracy of
 # a runner's orders.
 QUANTILE_ACCURACY = 10_000
@@ -451,6 +454,52 @@ FROM runners WHERE registration_date >= DATE '2021-01-01' GROUP BY 1
 """
 
 
+def delivery_time_forecast(runs: DataFrame, first_day: dt.date = FORECAST_FROM) -> DataFrame:
+    """Predicted delivery minutes of every order picked up from ``first_day`` on, known at pickup.
+
+    The minutes follow a straight line over the distance, fitted to all earlier deliveries in one
+    aggregation. An order without a readable distance gets the mean of those deliveries, and
+    0 if there are none.
+    """
+    trips = runs.select(
+        "order_id",
+        "runner_id",
+        parse_local_timestamp("pickup_time").cast("date").alias("day"),
+        km_value("distance").alias("km"),
+        leading_number("duration").alias("actual_minutes"),
+    )
+    minutes = F.col("actual_minutes").cast("double")
+    earlier = trips.where((F.col("day") < first_day) & minutes.isNotNull())
+    line = earlier.agg(
+        F.struct(
+            F.regr_slope(minutes, F.col("km")).alias("slope"),
+            F.regr_intercept(minutes, F.col("km")).alias("start"),
+            F.avg(minutes).alias("mean"),
+        )
+    ).scalar()
+    predicted = F.coalesce(line["start"] + line["slope"] * F.col("km"), line["mean"], F.lit(0.0))
+    return trips.where(F.col("day") >= first_day).select(
+        "order_id", "runner_id", "actual_minutes", F.greatest(predicted, F.lit(0.0)).alias("predicted_minutes")
+    )
+
+
+DELIVERY_TIME_FORECAST_SQL = f"""
+WITH t AS (
+  SELECT r.order_id, r.runner_id, CAST({_PICKUP_SQL} AS DATE) AS day, {_KM_SQL} AS km,
+         TRY_CAST(regexp_extract(r.duration, '^[0-9]+') AS BIGINT) AS actual_minutes
+  FROM runner_orders r),
+m AS (SELECT regr_slope(actual_minutes, km) AS slope, regr_intercept(actual_minutes, km) AS start, avg(actual_minutes) AS mean
+      FROM t WHERE day < DATE '{FORECAST_FROM}' AND actual_minutes IS NOT NULL)
+SELECT order_id, runner_id, actual_minutes,
+       greatest(coalesce(m.start + m.slope * km, m.mean, 0), 0) AS predicted_minutes
+FROM t, m WHERE day >= DATE '{FORECAST_FROM}'
+"""
+
+
+def run_delivery_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_time_forecast(RawTables(spark, root).runner_orders)
+
+
 def run_order_ratings_summary(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return order_ratings_summary(t.customer_orders, t.runner_orders, t.runner_ratings)

@@ -69,7 +69,7 @@ WITH r AS (
          trim(replace(distance, 'km', '')) AS d
   FROM runner_orders)
 SELECT order_id, runner_id, p AS pickup_time,
-       CASE WHEN regexp_full_match(d, '[0-9]+(\\.[0-9]*)?|\\.[0-9]+') THEN TRY_CAST(d AS DOUBLE) END AS distance_km,
+       CASE WHEN regexp_full_match(d, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(d AS DOUBLE) END AS distance_km,
        TRY_CAST(regexp_extract(duration, '^[0-9]+') AS BIGINT) AS duration_min,
        CASE WHEN cancellation NOT IN ('', 'null') THEN cancellation END AS cancellation,
        p IS NOT NULL AS picked_up

@@ -2,8 +2,9 @@
 
 import pytest
 
-from fixtures import d, frames
-from orderlens.plans import delivery, ingredients, loyalty, orders, pricing
+from fixtures import d, frames, ts
+from orderlens.plans import delivery, ingredients, loyalty, orders, pricing, quality
+from orderlens.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -107,8 +108,10 @@ def test_delivery_measures(t):
     assert delivery.delivery_duration_range(runs).first()[0] == 18
     assert delivery.delivery_duration_range_intended(runs).first()[0] == 111
     assert rows(delivery.runner_success_rate(lines, runs)) == [(1, 100.0), (2, 50.0)]
-    speeds = {r.runner_id: r for r in delivery.delivery_speed(runs).collect() if r.dist is not None}
-    assert (speeds[1].woy, speeds[1].dur, speeds[1].dist, speeds[1].speed) in [(53, 30, 12.0, 0.4), (1, None, 4.5, None)]
+    speeds = {tuple(r) for r in delivery.delivery_speed(runs).collect()}
+    assert speeds == {
+        (1, 53, 30, 12.0, 0.4), (1, 1, None, 4.5, None), (2, 1, 12, 60.0, 5.0), (2, None, None, None, None), (3, None, None, None, None)
+    }
     by_order = {r.order_id: r for r in delivery.delivery_speed_by_order(runs).collect()}
     assert by_order[3].dur == 120 and by_order[3].speed == 0.5 and by_order[2].dur == 9
     profile = {(r.column_name, r.kind): r.rows for r in delivery.runner_text_profile(runs).collect()}
@@ -173,3 +176,83 @@ def test_revenue(t):
     assert pricing.revenue_with_extras(lines, runs, names).first()[0] == 58
     summary = rows(pricing.pizza_type_summary(lines, runs, names))
     assert summary == [(1, "Meatlovers", 4, 3, 37), (2, "Vegetarian", 3, 2, 21)]
+
+
+def test_orders_counted_once(t):
+    lines, runs = t["customer_orders"], t["runner_orders"]
+    assert rows(orders.deliveries_by_runner_orders(lines, runs)) == [(1, 2), (2, 1)]
+    assert orders.largest_delivered_order(lines, runs).first()[0] == 3
+    assert rows(orders.volume_by_weekday_orders(lines)) == [("Fri", 1), ("Mon", 1), ("Tue", 1), ("Wed", 2)]
+    assert rows(delivery.avg_pickup_minutes_by_order(lines, runs)) == [(1, 15.0), (2, 20.0)]
+    assert rows(delivery.runner_success_rate_all(runs)) == [(1, 2, 2, 100.0), (2, 2, 1, 50.0), (3, 1, 0, 0.0)]
+
+
+def test_speed_and_preparation(t):
+    lines, runs = t["customer_orders"], t["runner_orders"]
+    assert rows(delivery.weekly_speed_trend(runs)) == [(1, 1, 5.0), (53, 1, 0.4)]
+    assert rows(delivery.prep_time_by_order_size(lines, runs)) == [(1, 2, 20.0), (3, 1, 10.0)]
+    # (pizzas, minutes): (3, 10), (1, 20), (1, 20).
+    assert tuple(delivery.prep_time_size_correlation(lines, runs).first()) == pytest.approx((3, -1, -5, 25))
+    assert set(rows(delivery.runner_weekly_performance(runs))) == {(1, 53, 1, 12.0, 0.4), (1, 1, 1, 4.5, 0.5), (2, 1, 1, 60.0, 0.5)}
+
+
+def test_weekly_demand(t):
+    args = (t["customer_orders"], t["runner_orders"], t["pizza_recipes"], t["pizza_toppings"])
+    assert rows(ingredients.topping_demand_by_week(*args)) == [
+        (1, "Basil", 1), (1, "Cheese", 3), (1, "Ham", 1), (1, "Olives", 1), (53, "Basil", 1), (53, "Cheese", 4), (53, "Ham", 3)
+    ]
+
+
+def test_undated_lines_unknown_pizzas_and_missing_assignments(spark, t):
+    """Order 1 gains a pizza of an unknown type; order 6 has no time and no courier."""
+    more = [(1, 11, 99, "", "", ts("2021-01-01 18:00:50")), (6, 14, 1, "", "", None)]
+    lines, runs = t["customer_orders"].union(spark.createDataFrame(more, SCHEMAS["customer_orders"])), t["runner_orders"]
+    assert rows(pricing.daily_revenue(lines, runs, t["pizza_names"])) == [(d(1, 1), 3, 35), (d(1, 4), 1, 10), (d(1, 5), 1, 13)]
+    assert set(map(tuple, delivery.runner_scorecard(lines, runs).collect())) == {
+        (1, 2, 2, 5, 5, 16.5), (2, 2, 1, 2, 1, 60.0), (3, 1, 0, 1, 0, None)
+    }
+    assert (None, 1) in set(map(tuple, orders.volume_by_weekday_orders(lines).collect()))
+
+
+def test_clean_runner_orders(t):
+    assert rows(quality.clean_runner_orders(t["runner_orders"]).where("picked_up")) == [
+        (1, 1, ts("2021-01-01 18:10:05"), 12.0, 30, None, True),
+        (2, 1, ts("2021-01-05 00:15:00"), 4.5, 9, None, True),
+        (3, 2, ts("2021-01-05 12:20:00"), 60.0, 120, None, True),
+    ]
+    assert rows(quality.clean_runner_orders(t["runner_orders"]).where("not picked_up")) == [
+        (4, 2, None, None, None, "Restaurant Cancellation", False), (5, 3, None, None, None, "Customer Cancellation", False)
+    ]
+
+
+def test_loyalty_summary_with_like_names_and_undated_sales(spark, t):
+    s, b, m = t["diner_sales"], t["members"], t["menu"]
+    assert rows(loyalty.customer_loyalty_summary(s, b, m)) == [
+        ("A", 67, 7, 910, d(1, 10), "Y"), ("B", 32, 3, 320, d(1, 28), "Y"), ("C", 16, 2, 320, None, "N")
+    ]
+    # Only "sushi" earns double; both dishes named "ramen" count at their own price.
+    menu = spark.createDataFrame([(1, "sushi", 8), (2, "Sushi", 9), (3, "ramen", 11), (4, "ramen", 12), (5, "gift", None)], SCHEMAS["menu"])
+    sold = [("A", d(1, 1), 1), ("A", d(1, 1), 2), ("A", None, 3), ("A", d(1, 2), 4), ("A", d(1, 2), 5), ("A", d(1, 3), 99)]
+    sales = spark.createDataFrame(sold, SCHEMAS["diner_sales"])
+    assert rows(loyalty.customer_loyalty_summary(sales, b, menu)) == [("A", 40, 3, 480, d(1, 10), "Y")]
+
+
+def test_forecast_learns_from_earlier_deliveries_only(spark):
+    """Earlier deliveries take 10 minutes and 2 more per km; later durations must not matter."""
+    def runs(later):
+        return spark.createDataFrame(
+            [
+                (1, 1, "2021-11-01 10:00:00", "5km", "20 minutes", None), (2, 1, "2021-11-30 23:59:59", "10 km", "30", None),
+                (3, 1, "2021-11-02 10:00:00", None, "40mins", None), (4, 1, "2021-12-01 00:00:00", "20", later, None),
+                (5, 2, "2021-12-02 10:00:00", "null", None, None), (6, 2, "null", "null", "null", "Customer Cancellation"),
+                (7, 2, "2021-12-02 10:00:00", "-9km", "null", None),
+            ],
+            SCHEMAS["runner_orders"],
+        )
+    found = delivery.delivery_time_forecast(runs("55 minutes"))
+    assert [tuple(r) for r in found.orderBy("order_id").collect()] == [
+        (4, 1, 55, pytest.approx(50)), (5, 2, None, pytest.approx(30)), (7, 2, None, 0.0)
+    ]
+    assert delivery.delivery_time_forecast(runs("1")).where("order_id = 4").first().predicted_minutes == pytest.approx(50)
+    nothing_earlier = delivery.delivery_time_forecast(runs("1").where("order_id > 3"))
+    assert {r.predicted_minutes for r in nothing_earlier.collect()} == {0.0}

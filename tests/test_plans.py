@@ -1,5 +1,7 @@
 """Physical plan checks: work stays in the JVM and scans read only what they need."""
 
+import re
+
 import pytest
 
 from conftest import data_root
@@ -44,6 +46,18 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in plan_text(df)
 
 
-def test_usage_explodes_distinct_combinations_after_partial_aggregation(spark):
-    text = plan_text(ingredients.run_ingredient_usage_intended(spark, data_root("sf0.001")))
-    assert "partial_count" in text and "Generate" in text
+@pytest.mark.parametrize("run", [ingredients.run_ingredient_usage_intended, ingredients.run_topping_demand_by_week])
+def test_usage_groups_by_ids_and_never_by_list_texts(spark, run):
+    text = plan_text(run(spark, data_root("sf0.001")))
+    assert "partial_sum" in text and "Generate" in text
+    keys = re.findall(r"hashpartitioning\((.*)\)|HashAggregate\(keys=\[(.*?)\]", text)
+    assert keys and not any("exclusions" in part or "extras" in part for pair in keys for part in pair)
+
+
+@pytest.mark.parametrize("run", [r for r in RUNS if r.__module__ == ingredients.__name__], ids=lambda r: r.__name__)
+def test_building_an_ingredient_query_runs_no_job(spark, run):
+    """Building the query must not read rows, not even of the small tables."""
+    run(spark, data_root("sf0.001"))
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+    run(spark, data_root("sf0.001"))
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1) == before
