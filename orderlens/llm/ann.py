@@ -3,7 +3,8 @@
 Vectors are scaled to length one and cut in two halves, each with a codebook of its own, so
 ``k`` centroids per half make ``k * k`` cells. A query walks the pairs of centroids in the order
 of summed distance, which a heap yields one by one, until the cells it has met hold enough
-vectors. Those entries are ranked again by the exact cosine of the original vectors.
+vectors. Those entries are ranked again by the exact cosine of the original vectors. Cells with the
+same first centroid form a shelf; a query travels once to each shelf, with the cells it wants there.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ from orderlens.llm.common import stored
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE_VECTORS = 20_000
 #: Mean entries in a cell that the number of centroids aims at, and most centroids per half.
-CELL_ENTRIES = 64
+CELL_ENTRIES = 16
 MOST_CENTROIDS = 512
-#: Entries and queries of one cell that are compared in one go; larger cells are split.
+#: Entries and queries of one shelf that are compared in one go; larger shelves are split.
 BLOCK_ENTRIES = 4096
+#: Share of all entries, and least number of them, that are compared with a query. Vectors without any
+#: clusters need this much for a recall over 0.9; clustered ones do with far less.
+SEARCH_SHARE = 0.5
+LEAST_CANDIDATES = 3000
 
 
 def usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -86,7 +91,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    candidates: int = 3000,
+    share: float = SEARCH_SHARE,
+    candidates: int = LEAST_CANDIDATES,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     sample_vectors: int = SAMPLE_VECTORS,
@@ -94,8 +100,8 @@ def nearest_neighbours(
     """The ``k`` nearest of ``vectors`` to each of ``queries``, other than the query's own id.
 
     Returns ``(query_id, rank, id_col, score)`` with ranks from 1, by falling cosine and
-    then rising id. Every vector is indexed; at least ``candidates`` of them are compared with each
-    query, or all if there are fewer. Null, zero and non-finite vectors take no part,
+    then rising id. Every vector is indexed; at least ``candidates`` of them and the given ``share`` of all are
+    compared with each query, or all if there are fewer. Null, zero and non-finite vectors take no part,
     nor do vectors whose length is not the most common one. Of repeated rows each counts.
     """
     entries = usable(vectors, id_col, vector_col)
@@ -124,6 +130,7 @@ def nearest_neighbours(
                 yield pa.RecordBatch.from_arrays([cells, batch.column(0), batch.column(1)], ["cell", "id", "vector"])
 
     index = stored(entries.mapInArrow(assign, f"cell long, id {kind}, vector array<double>"), "vector-cells")
+    enough = max(candidates, math.ceil(share * total)) + 1
     counts = np.zeros(size * size, np.int64)
     for row in index.groupBy("cell").count().toLocalIterator():
         counts[row["cell"]] = row["count"]
@@ -133,35 +140,44 @@ def nearest_neighbours(
         for batch in batches:
             if not batch.num_rows:
                 continue
+            on_shelf = held.value.reshape(size, size).sum(1)
             points = batch.column(1).flatten().to_numpy().reshape(-1, width)
             left, right = (squared_distances(h, b) for h, b in zip(unit_halves(points), books.value))
             for i in range(batch.num_rows):
-                cells = nearest_cells(left[i], right[i], held.value, candidates + 1)
-                blocks = [(cell, part) for cell in cells for part in range(1 + int(held.value[cell]) // BLOCK_ENTRIES)]
+                cells = np.sort(nearest_cells(left[i], right[i], held.value, enough))
+                shelves, first = np.unique(cells // size, return_index=True)
+                wanted = np.split(cells % size, first[1:])
+                blocks = [
+                    (shelf, part, columns)
+                    for shelf, columns in zip(shelves.tolist(), wanted)
+                    for part in range(1 + int(on_shelf[shelf]) // BLOCK_ENTRIES)
+                ]
                 row = batch.slice(i, 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([cell for cell, _ in blocks], pa.int64()),
-                        pa.array([part for _, part in blocks], pa.int32()),
+                        pa.array([shelf for shelf, _, _ in blocks], pa.int64()),
+                        pa.array([part for _, part, _ in blocks], pa.int32()),
+                        pa.array([columns for _, _, columns in blocks], pa.list_(pa.int64())),
                         pa.concat_arrays([row.column(0)] * len(blocks)),
                         pa.concat_arrays([row.column(1)] * len(blocks)),
                     ],
-                    ["cell", "part", "query_id", "query"],
+                    ["shelf", "part", "wanted", "query_id", "query"],
                 )
 
-    visits = asked.mapInArrow(visit, f"cell long, part int, query_id {kind}, query array<double>")
-    visits = stored(visits, "cell-visits")
-    entry_parts = index.groupBy("cell").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK_ENTRIES)).alias("parts"))
-    query_parts = visits.groupBy("cell", "part").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK_ENTRIES)).alias("tiles"))
-    shares = query_parts.select("cell", "part", F.col("tiles").alias("of"))
+    visits = asked.mapInArrow(visit, f"shelf long, part int, wanted array<long>, query_id {kind}, query array<double>")
+    visits = stored(visits, "shelf-visits")
+    shelved = index.withColumn("shelf", F.floor(F.col("cell") / size)).withColumn("column", F.col("cell") % size).drop("cell")
+    entry_parts = shelved.groupBy("shelf").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK_ENTRIES)).alias("parts"))
+    query_parts = visits.groupBy("shelf", "part").agg((1 + F.floor(F.count(F.lit(1)) / BLOCK_ENTRIES)).alias("tiles"))
+    shares = query_parts.select("shelf", "part", F.col("tiles").alias("of"))
     blocks = (
-        index.join(entry_parts, "cell")
+        shelved.join(entry_parts, "shelf")
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        .join(query_parts, ["cell", "part"])
+        .join(query_parts, ["shelf", "part"])
         .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     )
-    searches = visits.join(shares, ["cell", "part"]).withColumn("tile", F.pmod(F.xxhash64("query_id"), F.col("of")))
-    keys = ["cell", "part", "tile"]
+    searches = visits.join(shares, ["shelf", "part"]).withColumn("tile", F.pmod(F.xxhash64("query_id"), F.col("of")))
+    keys = ["shelf", "part", "tile"]
 
     def rank(block: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []
@@ -169,9 +185,10 @@ def nearest_neighbours(
             points = np.stack(block["vector"].to_numpy())
             names = block["id"].to_numpy()
             lengths = np.linalg.norm(points, axis=1)
-            for query_id, query in zip(searches["query_id"], searches["query"]):
+            columns = block["column"].to_numpy()
+            for query_id, query, wanted in zip(searches["query_id"], searches["query"], searches["wanted"]):
                 near = points @ query / (lengths * np.linalg.norm(query))
-                near[names == query_id] = -2
+                near[(names == query_id) | ~np.isin(columns, wanted)] = -2
                 least = np.partition(near, -k)[-k] if len(near) > k else -1.5
                 best = np.flatnonzero((near >= least - 1e-9) & (near > -1.5))
                 scored = sorted((-exact_cosine(query, points[i]), names[i]) for i in best)[:k]

@@ -225,7 +225,7 @@ def test_neighbours_found_among_few_candidates(spark):
     centres = rng.normal(size=(40, 16))
     vectors = [(i, (centres[i % 40] + 0.3 * rng.normal(size=16)).tolist()) for i in range(4000)]
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(4)
-    found = ann.nearest_neighbours(df, df.where("vec_id % 100 = 0"), k=5, candidates=400)
+    found = ann.nearest_neighbours(df, df.where("vec_id % 100 = 0"), k=5, share=0, candidates=400)
     expected = {(q, i) for q, _, i, _ in plain.neighbours(vectors, range(0, 4000, 100))}
     assert len(expected & set(collected(found, "query_id", "vec_id"))) >= 0.9 * len(expected)
 
