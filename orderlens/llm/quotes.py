@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other.
 
 Lines are read with their quote level. Consecutive lines of one level form a passage, known by a
-hash of its normalised lines. A quoted passage is joined to the first message that said it,
-which makes that message the parent. Following the parents gives each message its conversation and
+hash of its normalised lines. A quoted passage is joined to the message that said it, which
+makes that message the parent; the deeper quotes of a reply tell copies apart. Following the parents gives each message its conversation and
 its depth, and the quotes themselves are left out of the text.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import stored
 
+#: Ranges of ids in which the copies of a passage are searched.
+ID_RANGES = 64
+
 _MARKS = r"^(?:[\x20\t]*>)+[\x20\t]?"
 
 
@@ -33,32 +36,95 @@ def own_text(text: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """``(id, level, passage)``: the hash of every run of non-empty lines on one level."""
+    """``(row_id, id, level, run, lines, pieces)`` of every run of non-empty lines on one level.
+
+    ``lines`` are hashes in reading order; ``pieces`` are the hash and length of what a reply may quote.
+    """
     lines = messages.select("row_id", "id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).select(
         "row_id", "id", "at", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("line")
     )
-    lines = lines.where("line <> ''").withColumn("line", F.xxhash64("line"))
+    lines = lines.where("line <> ''").withColumn("length", F.length("line")).withColumn("line", F.xxhash64("line"))
     order = Window.partitionBy("row_id").orderBy("at")
     opens = (F.col("level") != F.coalesce(F.lag("level").over(order), F.lit(-1))).cast("int")
-    numbered = lines.withColumn("opens", opens).withColumn("number", F.sum("opens").over(order))
-    return (
-        numbered.groupBy("row_id", "id", "level", "number")
-        .agg(F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"])).alias("passage"))
-        .select("id", "level", "passage")
+    numbered = lines.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
+    runs = numbered.groupBy("row_id", "id", "level", "run").agg(
+        F.array_sort(F.collect_list(F.struct("at", "line", "length"))).alias("lines")
     )
+    return runs.select("row_id", "id", "level", "run", F.col("lines.line").alias("lines"), F.array(_piece(F.col("lines"))).alias("pieces"))
+
+
+def _piece(lines: Column) -> Column:
+    """Hash and length of some lines."""
+    length = F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["length"])
+    return F.struct(F.xxhash64(lines["line"]).alias("piece"), length.alias("length"))
+
+
+def contexts(quotes: Column, level: Column) -> Column:
+    """What a message quotes above ``level``, as ``(weight, context)`` from vague to precise.
+
+    ``quotes`` holds ``(level, run, lines)`` in order. A reply that quotes a message and the quotes in it
+    has the message's own contexts for level 0, as deep as both of them go.
+    """
+    above = F.filter(quotes, lambda run: run["level"] > level)
+    nearest = F.flatten(F.filter(above, lambda run: run["level"] == level + 1)["lines"])
+    ends = F.when(F.size(nearest) > 0, F.array(F.element_at(nearest, 1), F.element_at(nearest, -1)))
+    context = lambda weight, value: F.struct(weight.cast("long").alias("weight"), value.cast("long").alias("context"))
+    return F.array_distinct(
+        F.concat(
+            F.array(context(F.lit(0), F.lit(0))),
+            F.transform(F.coalesce(ends, F.array().cast("array<long>")), lambda line: context(F.lit(1), line)),
+            F.transform(
+                F.array_distinct(above["level"]),
+                lambda top: context(
+                    top - level + 1, F.xxhash64(F.flatten(F.filter(above, lambda run: run["level"] <= top)["lines"]))
+                ),
+            ),
+        )
+    )
+
+
+def latest_originals(known: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(id, weight, original)``: the latest earlier id with the piece and context that ``asked`` names.
+
+    Both have ``(id, piece, weight, context)``. Ids are cut into ranges, so that no task
+    holds all copies of a piece, and copies never meet in pairs.
+    """
+    events = known.withColumn("said", F.col("id")).unionByName(asked.withColumn("said", F.lit(None).cast(asked.schema["id"].dataType)))
+    events = stored(events.repartitionByRange(ID_RANGES, "id").withColumn("id_range", F.spark_partition_id()), "copied-pieces")
+    key = ["piece", "weight", "context"]
+    earlier = Window.partitionBy(*key).orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = events.groupBy(*key, "id_range").agg(F.max("said").alias("last")).withColumn("before", F.max("last").over(earlier))
+    within = Window.partitionBy(*key, "id_range").orderBy("id", F.col("said").asc_nulls_first())
+    placed = events.withColumn("near", F.max("said").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    found = placed.where("said is null").join(ranges.drop("last"), [*key, "id_range"])
+    return found.select("id", "weight", F.coalesce("near", "before").alias("original")).where("original is not null")
 
 
 def quoted_parents(messages: DataFrame) -> DataFrame:
     """``(id, parent_id)`` for messages that quote an earlier one.
 
-    The parent is the latest message that was quoted at the lowest level with any known
-    original. Of several messages with the same passage the first is its original.
+    The longest known piece on the lowest level with any known original names the parent. Of several
+    messages that said it, the parent is the one whose own quotes agree best with the deeper
+    quotes of the reply, and of those the latest before the reply.
     """
     said = stored(passages(messages.where("id is not null and text is not null")), "passages")
-    originals = said.where("level = 0").groupBy("passage").agg(F.min("id").alias("original"))
-    quoted = said.where("level > 0").join(originals, "passage").where("original < id")
-    best = F.max(F.struct((-F.col("level")).alias("near"), "original"))
-    return quoted.groupBy("id").agg(best["original"].alias("parent_id"))
+    pieces = said.select("row_id", "id", "level", F.inline("pieces"))
+    originals = pieces.where("level = 0").groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    quoted = pieces.where("level > 0").join(originals, "piece").where("first < id")
+    best = F.max(F.struct((-F.col("level")).alias("near"), "length", "first", "last", "piece", "row_id")).alias("best")
+    chosen = stored(quoted.groupBy("id").agg(best).select("id", "best.*"), "quoted-pieces")
+
+    copied = chosen.where("first < last")
+    quotes = said.where("level > 0").groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("level", "run", "lines"))).alias("quotes"))
+    copies = pieces.where("level = 0").join(copied.select("piece").distinct(), "piece", "left_semi").withColumn("near", F.lit(0))
+
+    def with_contexts(rows: DataFrame) -> DataFrame:
+        found = F.coalesce("quotes", F.array().cast(quotes.schema["quotes"].dataType))
+        return rows.join(quotes, "row_id", "left").select("id", "piece", F.inline(contexts(found, -F.col("near"))))
+
+    settled = latest_originals(with_contexts(copies), with_contexts(copied)).groupBy("id")
+    settled = settled.agg(F.max(F.struct("weight", "original"))["original"].alias("parent_id"))
+    return chosen.where("first = last").select("id", F.col("first").alias("parent_id")).union(settled)
 
 
 def conversation_roots(parents: DataFrame) -> DataFrame:

@@ -277,3 +277,23 @@ def test_quotations_become_conversations(spark, nothing):
         None: (None, 0, None, "No id"),
     }
     assert quotes.link_quotations(nothing.withColumnRenamed("doc_id", "message_id")).count() == 0
+
+
+def parents(spark, messages):
+    df = spark.createDataFrame(messages, "message_id long, text string")
+    return {r.message_id: r.parent_id for r in quotes.link_quotations(df).collect()}
+
+
+def test_repeated_messages_keep_their_own_replies(spark):
+    """The chat turns are made up for this test."""
+    assert parents(spark, [
+        (1, "Is the oven on?"),
+        (2, "Shall we order rye?"),
+        (3, "> Is the oven on?\nYes"),
+        (4, "> Shall we order rye?\nYes"),
+        (5, "> > Is the oven on?\n> Yes\nGood"),
+        (6, "> > Shall we order rye?\n> Yes\nFine"),
+        (7, "Is the oven on?"),
+        (8, "> Is the oven on?\nNo"),
+        (9, "> > > Is the oven on?\n> > Yes\n> Good\nBye"),
+    ]) == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: 7, 9: 5}
