@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
-Lines are read with their quote level. Consecutive lines of one level form a passage, known by a
-hash of its normalised lines. A quoted passage is joined to the message that said it, which
-makes that message the parent; the deeper quotes of a reply tell copies apart. Following the parents gives each message its conversation and
+Lines are read with their quote level. Consecutive lines of one level form a passage. It is known by
+hashes of its normalised lines, as a whole and in parts, since replies often quote a part only. The
+longest quoted part that is known leads to the message that said it, which makes that message
+the parent; the deeper quotes of a reply tell copies apart. Following the parents gives each message its conversation and
 its depth, and the quotes themselves are left out of the text.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import stored
 
+#: Characters of a line that names its message without the rest of the paragraph.
+LEAST_LINE = 12
 #: Ranges of ids in which the copies of a passage are searched.
 ID_RANGES = 64
 
@@ -38,7 +41,8 @@ def own_text(text: Column) -> Column:
 def passages(messages: DataFrame) -> DataFrame:
     """``(row_id, id, level, run, lines, pieces)`` of every run of non-empty lines on one level.
 
-    ``lines`` are hashes in reading order; ``pieces`` are the hash and length of what a reply may quote.
+    ``lines`` are hashes in reading order; ``pieces`` are the hash and length of what a reply may quote:
+    the whole run, each paragraph and each line of some length.
     """
     lines = messages.select("row_id", "id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line")).select(
         "row_id", "id", "at", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("line")
@@ -46,11 +50,23 @@ def passages(messages: DataFrame) -> DataFrame:
     lines = lines.where("line <> ''").withColumn("length", F.length("line")).withColumn("line", F.xxhash64("line"))
     order = Window.partitionBy("row_id").orderBy("at")
     opens = (F.col("level") != F.coalesce(F.lag("level").over(order), F.lit(-1))).cast("int")
-    numbered = lines.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
-    runs = numbered.groupBy("row_id", "id", "level", "run").agg(
+    parts = F.greatest("opens", (F.col("at") != F.coalesce(F.lag("at").over(order), F.lit(-1)) + 1).cast("int"))
+    numbered = lines.withColumn("opens", opens).withColumn("parts", parts)
+    numbered = numbered.withColumn("run", F.sum("opens").over(order)).withColumn("paragraph", F.sum("parts").over(order))
+    paragraphs = numbered.groupBy("row_id", "id", "level", "run", "paragraph").agg(
         F.array_sort(F.collect_list(F.struct("at", "line", "length"))).alias("lines")
     )
-    return runs.select("row_id", "id", "level", "run", F.col("lines.line").alias("lines"), F.array(_piece(F.col("lines"))).alias("pieces"))
+    runs = paragraphs.groupBy("row_id", "id", "level", "run").agg(
+        F.array_sort(F.collect_list(F.struct("paragraph", "lines")))["lines"].alias("paragraphs")
+    )
+    runs = runs.withColumn("lines", F.flatten("paragraphs"))
+    telling = F.filter("lines", lambda line: line["length"] >= LEAST_LINE)
+    pieces = F.concat(
+        F.array(_piece(F.col("lines"))),
+        F.transform("paragraphs", _piece),
+        F.transform(telling, lambda line: _piece(F.array(line))),
+    )
+    return runs.select("row_id", "id", "level", "run", F.col("lines.line").alias("lines"), F.array_distinct(pieces).alias("pieces"))
 
 
 def _piece(lines: Column) -> Column:

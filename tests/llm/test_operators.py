@@ -297,3 +297,18 @@ def test_repeated_messages_keep_their_own_replies(spark):
         (8, "> Is the oven on?\nNo"),
         (9, "> > > Is the oven on?\n> > Yes\n> Good\nBye"),
     ]) == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: 7, 9: 5}
+
+
+def test_quoted_parts_name_their_message(spark):
+    """The chat turns are made up for this test."""
+    assert parents(spark, [
+        (1, "The oven is on since noon.\nIt smells.\n\nShall we order rye?\n\nBye"),
+        (2, "The dough is ready.\n\nBye"),
+        (3, "> Shall we order rye?\nYes"),
+        (4, "> The oven is on since noon.\n> It smells.\nOpen a window\n\n> Shall we order rye?\nNo"),
+        (5, "> It  smells.\n>\n> Shall we order RYE?\n>\n> Bye\nMaybe"),
+        (6, "> The oven is on since noon.\nStill?"),
+        (7, "> Open a window\n>\n> No\nDone"),
+        (8, "> The dough is ready.\n> \n> Bye\nGreat"),
+        (9, "> This was never said\nHm"),
+    ]) == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1, 7: 4, 8: 2, 9: None}
