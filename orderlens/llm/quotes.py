@@ -144,18 +144,24 @@ def quoted_parents(messages: DataFrame) -> DataFrame:
 
 
 def conversation_roots(parents: DataFrame) -> DataFrame:
-    """``(id, thread_id, depth)`` of all messages with a parent; each round doubles the reach."""
-    reach = stored(parents.select("id", F.col("parent_id").alias("thread_id"), F.lit(1).cast("long").alias("depth")), "threads")
-    while True:
-        further = reach.select(F.col("id").alias("thread_id"), F.col("thread_id").alias("above"), F.col("depth").alias("more"))
-        joined = stored(reach.join(further, "thread_id", "left"), "threads")
-        reach = joined.select(
+    """``(id, thread_id, depth)`` of all messages with a parent.
+
+    Each round doubles the reach of the messages that have not found their root yet.
+    """
+    start = parents.select("id", F.col("parent_id").alias("thread_id"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("found"))
+    reach = stored(start, "threads")
+    while not reach.where("not found").isEmpty():
+        further = reach.select(
+            F.col("id").alias("thread_id"), F.col("thread_id").alias("above"), F.col("depth").alias("more"), F.col("found").alias("ends")
+        )
+        moved = reach.where("not found").join(further, "thread_id", "left").select(
             "id",
             F.coalesce("above", "thread_id").alias("thread_id"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ends", F.lit(True)).alias("found"),
         )
-        if joined.where("above is not null").isEmpty():
-            return reach
+        reach = stored(reach.where("found").union(moved), "threads")
+    return reach.drop("found")
 
 
 def link_quotations(df: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
