@@ -15,7 +15,7 @@ from orderlens.llm import bpe, exact_dedup, mixing, similarity_join, toxicity
 from orderlens.llm.common import read_parquet, stored
 
 #: Documents that score this high are rejected.
-TOXIC_SCORE = 0.5
+TOXIC_SCORE = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -23,3 +23,11 @@ def test_stages_filter_deduplicate_and_mix(spark):
     tokens = corpus_pipeline.tokenize(spark, mixed, root)
     assert tokens.where("n_tokens * 4 <> octet_length(token_ids)").count() == 0
     assert tokens.count() == mixed.count()
+
+
+def test_toxic_documents_leave_the_corpus(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "0.1"), (2, "0.29"), (3, "0.3"), (4, "0.45"), (5, "0.9")], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_parquet", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit_toxicity", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "toxicity_column", lambda _, text: text.cast("double"))
+    assert {row.doc_id for row in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == {1, 2}
