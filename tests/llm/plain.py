@@ -146,3 +146,29 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
                 continue
             found.append((m.start(), number, kind, m.end()))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def divergence(rows, least_documents=10, most_terms=10):
+    """Distances of sources and their marking words, by the definition, from (text, lang, source)."""
+    rows = [tuple(value or "" for value in row) for row in rows]
+    terms = [re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(UPPER)) for text, _, _ in rows]
+    result = []
+    for lang in {lang for _, lang, _ in rows}:
+        mine = [(source, words) for (_, of, source), words in zip(rows, terms) if of == lang]
+        held = collections.Counter(word for _, words in mine for word in set(words))
+        kept = [word for word, n in held.items() if n >= least_documents]
+        groups = {source: collections.Counter() for source, _ in mine}
+        for source, words in mine:
+            groups[source].update(word for word in words if held[word] >= least_documents)
+        total = sum(groups.values(), collections.Counter())
+        share = lambda counts, word: 1 + 1_000_000_000 * (counts[word] + 2) // (sum(counts.values()) + 2 * len(kept))
+        distance = lambda p, q: (p - q) ** 2 // (p + q)
+        for source, counts in groups.items():
+            pairs = [(other, sum(distance(share(counts, word), share(groups[other], word)) for word in kept)) for other in groups if other != source]
+            above = [word for word in kept if counts[word] and share(counts, word) > share(total, word)]
+            marks = [(word, distance(share(counts, word), share(total, word))) for word in above]
+            for part, items in (("pair", pairs), ("term", marks)):
+                items.sort(key=lambda item: (-item[1], item[0].encode()))
+                ranked = [(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(items, 1)]
+                result += ranked if part == "pair" else ranked[:most_terms]
+    return sorted(result)
