@@ -172,3 +172,20 @@ def divergence(rows, least_documents=10, most_terms=10):
                 ranked = [(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(items, 1)]
                 result += ranked if part == "pair" else ranked[:most_terms]
     return sorted(result)
+
+
+def ranked_search(rows, queries, k=50):
+    """(query id, rank, id, score) by scoring every (id, text) for every (query id, text)."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
+    docs = [(doc_id, collections.Counter(terms(text))) for doc_id, text in rows if terms(text)]
+    n_words, held = sum(sum(counts.values()) for _, counts in docs), collections.Counter(term for _, counts in docs for term in counts)
+    result = []
+    for query, text in queries:
+        weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * held[term] + 1))) for term in set(terms(text))}
+        scored = []
+        for doc_id, counts in docs:
+            m = 50 + 50 * sum(counts.values()) * len(docs) // n_words
+            score = sum(weight * (1_000_000_000 * counts[term] // (1000 * counts[term] + 20 * m)) for term, weight in weights.items())
+            scored += [(-score, doc_id)] if score > 0 else []
+        result += [(query, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scored)[:k], 1)]
+    return sorted(result)
