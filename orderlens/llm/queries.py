@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import ann, bpe, exact_dedup, line_dedup, mixing, pii, similarity_join, substring_dedup, toxicity
+from orderlens.llm import ann, bpe, divergence, exact_dedup, lexical_search, line_dedup, mixing, pii, secrets, similarity_join, substring_dedup, toxicity
 from orderlens.llm.common import read_parquet, stored
 
 
@@ -78,17 +78,45 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256", "repeats")
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:stop``, joined by commas."""
+    one = lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["stop"].cast("string"))
+    return F.array_join(F.transform(spans, one), ",")
+
+
+def _counted(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict kinds, and all spans."""
     found = pii.find_personal_data(read_parquet(spark, root, "documents"))
     strict = F.filter("spans", lambda span: span["strict"])
-    listed = lambda spans: F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ","
+    return found.select(
+        "doc_id",
+        *(_counted(strict, kind) for kind in pii.STRICT),
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
-    count = lambda kind: F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of every language, and the words that mark each source."""
+    return divergence.source_divergence(read_parquet(spark, root, "documents"), least_documents=10, most_terms=10)
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.ranked_search(read_parquet(spark, root, "documents"), read_parquet(spark, root, "benchmark"), k=50)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the strict kinds, and all spans."""
+    found = secrets.find_secrets(read_parquet(spark, root, "documents"))
+    strict = F.col("strict")
     return found.select(
         "doc_id",
-        *map(count, pii.STRICT),
-        F.sha2(listed(strict), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *(_counted(strict, kind) for kind in secrets.STRICT),
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.array_sort(F.concat(strict, F.col("linked")))).alias("spans"),
     )
