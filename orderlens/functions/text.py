@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 # the literal word null (case sensitive).
 MISSING_TOKENS: tuple[str, ...] = ("", "null")
 
-_WHOLE_NUMBER = r"^[0-9]+$"
 # A comma-separated entry that is a whole number once spaces around it are trimmed.
-_WHOLE_NUMBER_ENTRY = r"(?:^|,) *([0-9]+) *(?=,|$)"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE_NUMBER_ENTRY = r"(?:^|,) *([0-9]+) *(?=,|\z)"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
