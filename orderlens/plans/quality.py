@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import id_array, km_value, leading_number, present_or_null
+from orderlens.functions.text import id_array, is_present, km_value, leading_number, present_or_null
 from orderlens.functions.time import parse_local_timestamp
 from orderlens.plans.ingredients import split_ids_sql
 from orderlens.sources.sinks import new_version, publish, read_written, write_table
@@ -181,6 +181,57 @@ def write_order_validation(spark: SparkSession, root: str, target: str) -> tuple
     return _store_split(spark, checked, target, new_version(target))
 
 
+def order_conflicts(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Orders whose lines, courier record and rating contradict each other or lack a counterpart.
+
+    Returns ``(order_id, problem)``. The three tables are stacked and reduced in one aggregation per
+    order, so they are exchanged once and an order may be missing from any of them.
+    """
+    pickup = parse_local_timestamp("pickup_time")
+    stacked = (
+        lines.select("order_id", F.lit("line").alias("source"), "customer_id", "order_time")
+        .unionByName(
+            runs.select("order_id", F.lit("run").alias("source"), pickup.alias("pickup"), is_present("cancellation").alias("cancelled")),
+            allowMissingColumns=True,
+        )
+        .unionByName(ratings.select("order_id", F.lit("rating").alias("source")), allowMissingColumns=True)
+    )
+    differ = lambda name: F.coalesce(F.min(name) < F.max(name), F.lit(False))
+    listed = lambda source: F.max(F.col("source") == source)
+    problems = {
+        "no_lines": ~listed("line"),
+        "no_runner": ~listed("run"),
+        "several_customers": differ("customer_id"),
+        "several_times": differ("order_time"),
+        "pickup_before_order": F.min("pickup") < F.min("order_time"),
+        "cancelled_but_picked_up": F.max("pickup").isNotNull() & F.max("cancelled"),
+        "rated_without_pickup": listed("rating") & F.max("pickup").isNull(),
+    }
+    checked = stacked.groupBy("order_id").agg(F.array(*(F.when(found, name) for name, found in problems.items())).alias("problems"))
+    return checked.select("order_id", F.explode(F.array_compact("problems")).alias("problem"))
+
+
+ORDER_CONFLICTS_SQL = """
+WITH l AS (SELECT order_id, count(DISTINCT customer_id) AS customers, count(DISTINCT order_time) AS times, min(order_time) AS placed
+           FROM customer_orders GROUP BY order_id),
+r AS (SELECT order_id, cancellation, CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                          THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup FROM runner_orders)
+SELECT order_id, 'no_lines' AS problem FROM (SELECT order_id FROM r UNION SELECT order_id FROM runner_ratings) WHERE order_id NOT IN (SELECT order_id FROM l)
+UNION ALL SELECT order_id, 'no_runner' FROM (SELECT order_id FROM l UNION SELECT order_id FROM runner_ratings) WHERE order_id NOT IN (SELECT order_id FROM r)
+UNION ALL SELECT order_id, 'several_customers' FROM l WHERE customers > 1
+UNION ALL SELECT order_id, 'several_times' FROM l WHERE times > 1
+UNION ALL SELECT order_id, 'pickup_before_order' FROM l JOIN r USING (order_id) WHERE pickup < placed
+UNION ALL SELECT order_id, 'cancelled_but_picked_up' FROM r WHERE pickup IS NOT NULL AND cancellation NOT IN ('', 'null')
+UNION ALL SELECT order_id, 'rated_without_pickup' FROM (SELECT DISTINCT order_id FROM runner_ratings)
+          WHERE order_id NOT IN (SELECT order_id FROM r WHERE pickup IS NOT NULL)
+"""
+
+
+def run_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return order_conflicts(t.customer_orders, t.runner_orders, t.runner_ratings)
+
+
 def run_customer_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return write_order_validation(spark, root, job_folder(spark, "customer_orders_validation", root))[1]
 

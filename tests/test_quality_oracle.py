@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck_query
+from fixtures import ts
 from orderlens.plans import quality as Q
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.sinks import read_latest
 from orderlens.sources.tables import RawTables
 
@@ -15,6 +17,7 @@ CASES = [
     (Q.run_clean_runner_orders, Q.CLEAN_RUNNER_ORDERS_SQL),
     (Q.run_customer_orders_quarantine, Q.CUSTOMER_ORDERS_QUARANTINE_SQL),
     (Q.run_diner_sales_quarantine, Q.DINER_SALES_QUARANTINE_SQL),
+    (Q.run_order_conflicts, Q.ORDER_CONFLICTS_SQL),
 ]
 
 
@@ -54,3 +57,16 @@ def test_unpublished_target_has_no_latest(spark, scratch_dir):
     assert latest_version(spark, f"{scratch_dir}/never-written") is None
     with pytest.raises(FileNotFoundError):
         read_latest(spark, f"{scratch_dir}/never-written", RawTables(spark, data_root("odd")).menu.schema)
+
+
+def test_hand_worked_conflicts(spark):
+    lines = [(1, 1, 1, None, None, ts("2021-01-01 12:00:00")), (1, 2, 1, None, None, None), (1, 1, 1, None, None, ts("2021-01-01 13:00:00"))]
+    lines += [(2, 1, 1, None, None, None), (2, 1, 1, None, None, None), (5, 1, 1, None, None, None)]
+    runs = [(1, 1, "2021-01-01 11:59:59", None, None, "late"), (2, 1, "2021-01-01 11:59:59", None, None, "null"), (3, 1, "null", None, None, "full")]
+    tables = {"customer_orders": lines, "runner_orders": runs, "runner_ratings": [(2, 5, None), (3, None, None), (4, 1, None)]}
+    found = Q.order_conflicts(*(spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "cancelled_but_picked_up"), (1, "pickup_before_order"), (1, "several_customers"), (1, "several_times"),
+        (3, "no_lines"), (3, "rated_without_pickup"),
+        (4, "no_lines"), (4, "no_runner"), (4, "rated_without_pickup"), (5, "no_runner"),
+    ]
