@@ -8,70 +8,73 @@ count of each stored table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import delivery, ingredients, loyalty, orders, pricing
+from orderlens.sources.order_tables import write_order_tables
 from orderlens.sources.sinks import new_version, publish, write_table
 from orderlens.sources.storage import job_folder
+from orderlens.sources.tables import RawTables
 
-Analysis = Callable[[SparkSession, str], DataFrame]
+#: A function and the names of the tables that it takes.
+Analysis = tuple[Callable[..., DataFrame] | str, ...]
 
 # The thirteen restaurant sales and loyalty analyses.
 LOYALTY_ANALYSES: dict[str, Analysis] = {
-    "customer_spend": loyalty.run_customer_spend,
-    "customer_visit_days": loyalty.run_customer_visit_days,
-    "first_order_items": loyalty.run_first_order_items,
-    "first_pick": loyalty.run_first_pick,
-    "top_products": loyalty.run_top_products,
-    "customer_favourites": loyalty.run_customer_favourites,
-    "first_item_as_member": loyalty.run_first_item_as_member,
-    "last_item_before_joining": loyalty.run_last_item_before_joining,
-    "pre_membership_totals": loyalty.run_pre_membership_totals,
-    "loyalty_points": loyalty.run_loyalty_points,
-    "promo_points": loyalty.run_promo_points,
-    "sales_member_flag": loyalty.run_sales_member_flag,
-    "member_purchase_rank": loyalty.run_member_purchase_rank,
+    "customer_spend": (loyalty.customer_spend, "diner_sales", "menu"),
+    "customer_visit_days": (loyalty.customer_visit_days, "diner_sales"),
+    "first_order_items": (loyalty.first_order_items, "diner_sales", "menu"),
+    "first_pick": (loyalty.first_pick, "diner_sales", "menu"),
+    "top_products": (loyalty.top_products, "diner_sales", "menu"),
+    "customer_favourites": (loyalty.customer_favourites, "diner_sales", "menu"),
+    "first_item_as_member": (loyalty.first_item_as_member, "diner_sales", "members", "menu"),
+    "last_item_before_joining": (loyalty.last_item_before_joining, "diner_sales", "members", "menu"),
+    "pre_membership_totals": (loyalty.pre_membership_totals, "diner_sales", "members", "menu"),
+    "loyalty_points": (loyalty.loyalty_points, "diner_sales", "menu"),
+    "promo_points": (loyalty.promo_points, "diner_sales", "members", "menu"),
+    "sales_member_flag": (loyalty.sales_member_flag, "diner_sales", "members", "menu"),
+    "member_purchase_rank": (loyalty.member_purchase_rank, "diner_sales", "members", "menu"),
 }
 
 # The order, delivery, ingredient and pricing analyses of the delivery business.
 DELIVERY_ANALYSES: dict[str, Analysis] = {
-    "items_ordered": orders.run_items_ordered,
-    "unique_orders": orders.run_unique_orders,
-    "deliveries_by_runner": orders.run_deliveries_by_runner,
-    "delivered_by_product": orders.run_delivered_by_product,
-    "customer_product_counts": orders.run_customer_product_counts,
-    "largest_order": orders.run_largest_order,
-    "changes_by_customer": orders.run_changes_by_customer,
-    "both_changes_count": orders.run_both_changes_count,
-    "volume_by_hour": orders.run_volume_by_hour,
-    "volume_by_weekday": orders.run_volume_by_weekday,
-    "active_runners_by_week": orders.run_active_runners_by_week,
-    "avg_pickup_minutes": delivery.run_avg_pickup_minutes,
-    "prep_time_by_order_size": delivery.run_prep_time_by_order_size,
-    "avg_distance_by_customer": delivery.run_avg_distance_by_customer,
-    "delivery_duration_range": delivery.run_delivery_duration_range,
-    "delivery_speed": delivery.run_delivery_speed,
-    "runner_success_rate": delivery.run_runner_success_rate,
-    "standard_ingredients": ingredients.run_standard_ingredients,
-    "most_common_extra": ingredients.run_most_common_extra,
-    "most_common_exclusion": ingredients.run_most_common_exclusion,
-    "order_item_labels": ingredients.run_order_item_labels,
-    "order_ingredient_lists": ingredients.run_order_ingredient_lists,
-    "ingredient_usage": ingredients.run_ingredient_usage,
-    "delivered_revenue": pricing.run_delivered_revenue,
-    "revenue_with_extras": pricing.run_revenue_with_extras,
+    "items_ordered": (orders.items_ordered, "customer_orders"),
+    "unique_orders": (orders.unique_orders, "customer_orders"),
+    "deliveries_by_runner": (orders.deliveries_by_runner, "customer_orders", "runner_orders"),
+    "delivered_by_product": (orders.delivered_by_product, "customer_orders", "runner_orders", "pizza_names"),
+    "customer_product_counts": (orders.customer_product_counts, "customer_orders", "pizza_names"),
+    "largest_order": (orders.largest_order, "customer_orders"),
+    "changes_by_customer": (orders.changes_by_customer, "customer_orders", "runner_orders"),
+    "both_changes_count": (orders.both_changes_count, "customer_orders", "runner_orders"),
+    "volume_by_hour": (orders.volume_by_hour, "customer_orders"),
+    "volume_by_weekday": (orders.volume_by_weekday, "customer_orders"),
+    "active_runners_by_week": (orders.active_runners_by_week, "customer_orders", "runner_orders"),
+    "avg_pickup_minutes": (delivery.avg_pickup_minutes, "customer_orders", "runner_orders"),
+    "prep_time_by_order_size": (delivery.prep_time_by_order_size, "customer_orders", "runner_orders"),
+    "avg_distance_by_customer": (delivery.avg_distance_by_customer, "customer_orders", "runner_orders"),
+    "delivery_duration_range": (delivery.delivery_duration_range, "runner_orders"),
+    "delivery_speed": (delivery.delivery_speed, "runner_orders"),
+    "runner_success_rate": (delivery.runner_success_rate, "customer_orders", "runner_orders"),
+    "standard_ingredients": (ingredients.standard_ingredients, "pizza_recipes", "pizza_toppings"),
+    "most_common_extra": (ingredients.most_common_extra, "customer_orders", "pizza_toppings"),
+    "most_common_exclusion": (ingredients.most_common_exclusion, "customer_orders", "pizza_toppings"),
+    "order_item_labels": (ingredients.order_item_labels, "customer_orders", "pizza_names", "pizza_toppings"),
+    "order_ingredient_lists": (ingredients.order_ingredient_lists, "customer_orders", "pizza_recipes", "pizza_toppings"),
+    "ingredient_usage": (ingredients.ingredient_usage, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings"),
+    "delivered_revenue": (pricing.delivered_revenue, "customer_orders", "runner_orders", "pizza_names"),
+    "revenue_with_extras": (pricing.revenue_with_extras, "customer_orders", "runner_orders", "pizza_names"),
 }
 
 
 def run_analyses(
-    spark: SparkSession, root: str, target: str, analyses: dict[str, Analysis], concurrency: int = 8
+    spark: SparkSession, tables: Mapping[str, DataFrame], target: str, analyses: dict[str, Analysis], concurrency: int = 8
 ) -> DataFrame:
-    """Run each analysis over the raw tables at ``root``, store it as ``<name>`` in a new
-    version of ``target`` and return ``(analysis, rows)`` for the stored tables.
+    """Run each analysis over ``tables``, store it as ``<name>`` in a new version of ``target`` and
+    return ``(analysis, rows)`` for the stored tables.
 
     Up to ``concurrency`` analyses are written at the same time as separate Spark jobs,
     so the small stages of one analysis do not leave the cluster idle.
@@ -80,7 +83,8 @@ def run_analyses(
     version = new_version(target)
 
     def store(name: str) -> DataFrame:
-        result = analyses[name](spark, root)
+        analysis, *inputs = analyses[name]
+        result = analysis(*(tables[table] for table in inputs))
         path = write_table(result, f"{version}/{name}")
         stored = spark.read.schema(result.schema).parquet(path)
         return stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
@@ -96,9 +100,18 @@ def run_analyses(
 
 def run_loyalty_case_study(spark: SparkSession, root: str) -> DataFrame:
     """All restaurant sales and loyalty analyses, stored under the shared folder."""
-    return run_analyses(spark, root, job_folder(spark, "loyalty_case_study", root), LOYALTY_ANALYSES)
+    raw = RawTables(spark, root)
+    tables = {name: getattr(raw, name) for name in ("diner_sales", "members", "menu")}
+    return run_analyses(spark, tables, job_folder(spark, "loyalty_case_study", root), LOYALTY_ANALYSES)
 
 
 def run_delivery_case_study(spark: SparkSession, root: str) -> DataFrame:
-    """All order, delivery, ingredient and pricing analyses, stored under the shared folder."""
-    return run_analyses(spark, root, job_folder(spark, "delivery_case_study", root), DELIVERY_ANALYSES)
+    """All order, delivery, ingredient and pricing analyses, stored under the shared folder.
+
+    Lines and runner orders are first stored by order, so the analyses that join or group them by
+    order exchange neither table again.
+    """
+    raw = RawTables(spark, root)
+    tables = {name: getattr(raw, name) for name in ("pizza_names", "pizza_recipes", "pizza_toppings")}
+    tables |= write_order_tables(spark, raw.customer_orders, raw.runner_orders, job_folder(spark, "order_tables", root))
+    return run_analyses(spark, tables, job_folder(spark, "delivery_case_study", root), DELIVERY_ANALYSES)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import km_value, leading_number, two_digit_number
-from orderlens.functions.time import iso_week, minutes_crossed, parse_local_timestamp
+from orderlens.functions.time import iso_week, parse_local_timestamp
+from orderlens.operators.cleaning import parse_measures
+from orderlens.operators.time import elapsed_minutes
 from orderlens.plans.common import lines_per_order, picked_up, recorded
 from orderlens.sources.tables import RawTables
 
@@ -38,7 +40,7 @@ def avg_pickup_minutes(lines: DataFrame, runs: DataFrame) -> DataFrame:
     kept = runs.where(recorded("pickup_time")).select(
         "order_id", "runner_id", parse_local_timestamp("pickup_time").alias("pickup")
     )
-    joined = per_time.join(kept, "order_id").withColumn("minutes", minutes_crossed("order_time", "pickup"))
+    joined = elapsed_minutes(per_time.join(kept, "order_id"), "order_time", "pickup")
     weighted = F.sum(F.col("minutes") * F.col("n")) / F.sum(F.when(F.col("minutes").isNotNull(), F.col("n")))
     return joined.groupBy("runner_id").agg(weighted.alias("avg_minutes"))
 
@@ -66,7 +68,7 @@ def avg_pickup_minutes_by_order(lines: DataFrame, runs: DataFrame) -> DataFrame:
         "order_id", "runner_id", parse_local_timestamp("pickup_time").alias("pickup")
     )
     joined = per_order.join(kept, "order_id")
-    return joined.groupBy("runner_id").agg(F.avg(minutes_crossed("order_time", "pickup")).alias("avg_minutes"))
+    return elapsed_minutes(joined, "order_time", "pickup").groupBy("runner_id").agg(F.avg("minutes").alias("avg_minutes"))
 
 
 AVG_PICKUP_MINUTES_BY_ORDER_SQL = f"""
@@ -132,14 +134,9 @@ FROM (SELECT TRY_CAST(regexp_extract(duration, '^[0-9]+') AS BIGINT) AS m FROM r
 def speed_rows(runs: DataFrame, digits: int | None = 2) -> DataFrame:
     """Per runner order: ``order_id``, ``runner_id``, pickup ``woy``, ``dur``, ``dist`` and
     ``speed`` in km per minute (NULL when a measure is missing or the minutes are 0)."""
-    dur = two_digit_number("duration") if digits == 2 else leading_number("duration")
-    return runs.select(
-        "order_id",
-        "runner_id",
-        iso_week(parse_local_timestamp("pickup_time")).alias("woy"),
-        dur.alias("dur"),
-        km_value("distance").alias("dist"),
-    ).withColumn("speed", F.try_divide(F.col("dist"), F.col("dur")))
+    week = iso_week(parse_local_timestamp("pickup_time")).alias("woy")
+    speed = F.try_divide(F.col("dist"), F.col("dur")).alias("speed")
+    return parse_measures(runs, digits=digits).select("order_id", "runner_id", week, "dur", "dist", speed)
 
 
 def delivery_speed(runs: DataFrame) -> DataFrame:
@@ -239,7 +236,7 @@ def prep_pairs(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("pickup").isNotNull()
     )
     joined = per_order.join(pickups, "order_id").where(F.col("order_time").isNotNull())
-    return joined.select("order_id", "pizzas", minutes_crossed("order_time", "pickup").alias("prep_minutes"))
+    return elapsed_minutes(joined, "order_time", "pickup", "prep_minutes").select("order_id", "pizzas", "prep_minutes")
 
 
 def prep_time_by_order_size(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import id_array, is_present, km_value, leading_number, present_or_null
+from orderlens.functions.text import id_array, is_present
 from orderlens.functions.time import parse_local_timestamp
+from orderlens.operators.cleaning import clean_missing, parse_measures
 from orderlens.plans.ingredients import split_ids_sql
 from orderlens.sources.sinks import new_version, publish, read_written, write_table
 from orderlens.sources.storage import job_folder
@@ -51,13 +52,14 @@ def clean_runner_orders(runs: DataFrame) -> DataFrame:
     """Runner orders with a parsed pickup time, km, whole minutes and a cancellation
     reason that is NULL for every spelling of "none"."""
     pickup = parse_local_timestamp("pickup_time")
-    return runs.select(
+    parsed = parse_measures(clean_missing(runs, ["cancellation"]), digits=None, dist_col="distance_km", dur_col="duration_min")
+    return parsed.select(
         "order_id",
         "runner_id",
         pickup.alias("pickup_time"),
-        km_value("distance").alias("distance_km"),
-        leading_number("duration").alias("duration_min"),
-        present_or_null("cancellation").alias("cancellation"),
+        "distance_km",
+        "duration_min",
+        "cancellation",
         pickup.isNotNull().alias("picked_up"),
     )
 
