@@ -109,6 +109,8 @@ def exact_duplicates(
     groups = verified.groupBy("ids", "exact").agg(
         F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Stored groups let Spark split the rows of a group that many texts share.
+    groups = stored(groups, "equal-texts")
     return verified.join(groups, ["ids", "exact"]).select(
         id_col,
         "keep_id",

@@ -17,17 +17,18 @@ def components(edges: DataFrame) -> DataFrame:
 
     The root is the smallest node of the component. Each round links all larger neighbours
     of a node to its smallest one, then all smaller ones, until every component is a
-    star; the number of rounds grows with the logarithm of the graph's size.
+    star; the number of rounds grows with the logarithm of the graph's size. The smallest neighbours are stored before
+    they are joined, so that Spark can split the links of a node that most others point to.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     links = stored(links, "links")
     seen = _summary(links)
     while seen[0]:
         both = links.union(links.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        least = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least")), "least-neighbours")
         large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        large = large.distinct()
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        large = stored(large.distinct(), "larger-neighbours")
+        least = stored(large.groupBy("node").agg(F.min("root").alias("least")), "least-neighbours")
         small = large.join(least, "node").select(
             F.explode(F.array(F.struct("node", "least"), F.struct(F.col("root").alias("node"), "least"))).alias("link")
         )

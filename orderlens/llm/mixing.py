@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import stored
 
-#: Ranges that the sampling keys of each source are spread over.
+#: Ranges that the sampling keys of each source are spread over, for each of the rates. Keys fall off at the rate of a
+#: document's quality, which is at least 1e-6.
 KEY_RANGES = 1024
+KEY_RATES = [16.0**-power for power in range(6)]
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -71,8 +73,8 @@ def mix_sources(
 
     Returns ``(id_col, source_col, size, source_size, target, copies)``. Null texts have
     size 0 and are taken with their neighbours in key order; a null source is a source of
-    its own. Ties in the keys are settled by id. Rows that repeat an id and text share
-    a key and are taken one by one. ``quality`` defaults to :func:`text_quality`; reruns
+    its own. Keys are drawn from id and text, so rows without an id have their own.
+    Rows that repeat both share a key and are taken one by one. ``quality`` defaults to :func:`text_quality`; reruns
     with one ``seed`` agree. Sizes of 0 throughout give targets of 0.
     """
     weight = text_quality(F.col(text_col)) if quality is None else quality
@@ -81,10 +83,12 @@ def mix_sources(
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
         F.greatest(F.coalesce(weight, F.lit(1.0)), F.lit(1e-6)).alias("quality"),
+        F.xxhash64(id_col, text_col, F.lit(seed)).alias("draw"),
     )
-    chance = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    chance = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     draws = stored(draws.withColumn("key", -F.log(chance) / F.col("quality")), "sampling-keys")
-    spread = F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)
+    # Each rate spreads the keys of one level of quality; their sum still rises with the key.
+    spread = sum((F.floor((1 - F.exp(-F.col("key") * rate)) * KEY_RANGES) for rate in KEY_RATES), F.lit(0))
     draws = draws.withColumn("key_range", spread).withColumn("known", F.coalesce("source", F.lit("")))
     draws = draws.withColumn("unnamed", F.col("source").isNull())
     group = ["unnamed", "known"]
@@ -98,7 +102,7 @@ def mix_sources(
     starts = ranges.withColumn("start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
     plan = starts.drop("range_size").join(targets.drop("source"), group)
 
-    running = Window.partitionBy(*group, "key_range").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*group, "key_range").orderBy("key", "id", "draw").rowsBetween(Window.unboundedPreceding, 0)
     placed = draws.withColumn("sum_in_range", F.sum("size").over(running)).join(plan, [*group, "key_range"])
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(1)
     rest = F.col("target") - epochs * F.col("source_size")

@@ -126,6 +126,8 @@ def quoted_parents(messages: DataFrame) -> DataFrame:
     said = stored(passages(messages.where("id is not null and text is not null")), "passages")
     pieces = said.select("row_id", "id", "level", F.inline("pieces"))
     originals = pieces.where("level = 0").groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    # Stored originals let Spark split the replies to a piece that many quote.
+    originals = stored(originals, "original-pieces")
     quoted = pieces.where("level > 0").join(originals, "piece").where("first < id")
     best = F.max(F.struct((-F.col("level")).alias("near"), "length", "first", "last", "piece", "row_id")).alias("best")
     chosen = stored(quoted.groupBy("id").agg(best).select("id", "best.*"), "quoted-pieces")

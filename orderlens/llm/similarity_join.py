@@ -127,6 +127,7 @@ def similar_documents(
     )
     banded = sets.select("set_id", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").drop("b")
+    shared = stored(shared, "shared-bands")
     candidates = components(banded.join(shared, "key").select("a", F.col("set_id").alias("b")))
     members = candidates.union(candidates.select("root", "root").distinct()).toDF("set_id", "cluster")
     links = _linked_sets(df, sets.select("set_id", "n").join(members, "set_id"), words, percent, id_col, text_col)

@@ -117,7 +117,9 @@ def repeated_ranges(rows: DataFrame, profile: DataFrame, length: int) -> tuple[D
         )
         .where("found > 1 or repeats")
     )
-    seeds = runs.join(anchors.select("anchor", (F.col("differ") | F.col("repeats")).alias("open")), "anchor")
+    # What is found of every anchor is stored before it meets the runs, so that Spark can split those of a frequent one.
+    anchors = stored(anchors.select("anchor", (F.col("differ") | F.col("repeats")).alias("open")), "shared-anchors")
+    seeds = runs.join(anchors, "anchor")
     seeds = stored(seeds, "anchor-runs")
     extents = seeds.groupBy("anchor", "extent").agg(
         F.count(F.lit(1)).alias("found"),
@@ -157,7 +159,7 @@ def repeated_ranges(rows: DataFrame, profile: DataFrame, length: int) -> tuple[D
     )
     single = stored(single, "windows")
     again = single.groupBy("window").agg(F.count(F.lit(1)).alias("found"), F.max("known").alias("known"))
-    again = again.where("found > 1 or known").select("window")
+    again = stored(again.where("found > 1 or known").select("window"), "repeated-windows")
     parts = single.where("not known").join(again, "window").select(
         "key", "text_hash", "start", (F.col("start") + length).alias("stop")
     )

@@ -185,6 +185,13 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_of_rows_without_ids_repeats(spark):
+    rows = [(None if i % 3 else 1, "word " * (i % 17) + str(i), "s") for i in range(200)] + [(7, "x " * 900, "t")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    runs = [sorted(map(str, mixing.mix_sources(df.repartition(n), weights=(1, 9)).collect())) for n in (2, 7)]
+    assert runs[0] == runs[1]
+
+
 PRIVATE = [  # numbers and addresses invented for this test
     "mail a.b@x-y.example.com, or z@q.org.c_d@e.fr now",
     "hosts 10.0.0.255 and 10.0.0.256 and 1.2.3.4.5.6.7.8, 007.1.1.1",
@@ -208,6 +215,47 @@ def test_personal_data(spark, docs, nothing):
     assert pii.find_personal_data(docs).count() == docs.count()
 
 
+LOOSE_SPANS = {  # all invented: what stands in braces is personal, the other numbers and addresses are not
+    "Reach me at {030 1234 5678}.": 1,
+    "Our office, {(030) 555-7812}, opens at nine": 1,
+    "call {555 123 4567} after six": 1,
+    "write to {jane.roe (at) mail.example.org} soon": 1,
+    "{max[at]example.com} will know": 1,
+    "the part no. 030 1234 5678 fits": 0,
+    "order 555 123 4567 was sent": 0,
+    "ISBN 978 316 1484": 0,
+    "it weighs 1234 5678 kg": 0,
+    "on 2021-03-04 and 04.03.2021": 0,
+    "a total of 4512 8890 in all": 0,
+}
+
+
+@pytest.fixture(scope="module")
+def found_loosely(spark):
+    """Hidden addresses and local numbers among 40 strict ones, and again among 400."""
+    results = []
+    for n in (40, 400):
+        taught = [f"{word} +1 ({200 + i}) 555-{1000 + i} or a{i}@example.com" for i in range(n) for word in [("so", "dough", "rye", "oven")[i % 4]]]
+        texts = [text.translate({123: None, 125: None}) for text in LOOSE_SPANS] + taught
+        rows = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        added = {row.doc_id: [texts[row.doc_id][s.start : s.stop] for s in row.spans if not s.strict] for row in rows}
+        results.append([added[i] for i in range(len(LOOSE_SPANS))])
+    return results
+
+
+def test_trees_find_hidden_addresses_and_local_numbers(found_loosely):
+    expected = [[text[text.index("{") + 1 : text.index("}")]] if "{" in text else [] for text in LOOSE_SPANS]
+    for found in found_loosely:
+        hits = sum(bool(spans) and spans == wanted for spans, wanted in zip(found, expected))
+        assert hits >= 0.8 * sum(LOOSE_SPANS.values()), found
+        assert hits >= 0.8 * sum(map(len, found)), found
+
+
+def test_more_phone_numbers_make_none_harder_to_find(found_loosely):
+    few, many = found_loosely
+    assert all(spans == more for spans, more in zip(few, many) if spans)
+
+
 def test_neighbours_are_exact_when_all_are_candidates(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=7).tolist()) for i in range(80)]
