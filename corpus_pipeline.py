@@ -2,11 +2,16 @@
 
 Each stage takes the documents that its predecessor kept. Between stages the documents
 are written to the shared folder and read again, so a lost executor costs one stage at most.
+
+Null and empty texts count as equal, so one of them stays. Rows that repeat an id and its text stay once. Rows that repeat an id with
+other texts are judged by their own text, except that near copies are settled per id: an id stays or goes with all its
+texts. Documents without an id are kept unless they equal a document with one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +29,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(toxicity.toxicity_column(model, F.col("text")) < TOXIC_SCORE)
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with one of ``ids``; a row that repeats an id and its text stays once."""
-    ids = ids.select(F.col("doc_id").alias("chosen_id"))
-    rows = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
-    return rows.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+def _once(docs: DataFrame) -> DataFrame:
+    """Rows that repeat an id and its text stay once."""
+    return docs.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one of all documents with equal text."""
-    return _chosen(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.sha2(lower.cast("binary"), 256) == F.col("text_sha256"))
+    return _once(docs.join(kept, same, "left_semi"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of every group that shares 80 % of its five-word sequences."""
-    return _chosen(docs, similarity_join.similar_documents(docs, words=5, percent=80).where("doc_id <=> component_id"))
+    first = similarity_join.similar_documents(docs, words=5, percent=80).where("doc_id <=> component_id")
+    first = first.select(F.col("doc_id").alias("first_id"))
+    return _once(docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
