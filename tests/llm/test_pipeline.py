@@ -31,3 +31,18 @@ def test_toxic_documents_leave_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.toxicity, "fit_toxicity", lambda *_: None)
     monkeypatch.setattr(corpus_pipeline.toxicity, "toxicity_column", lambda _, text: text.cast("double"))
     assert {row.doc_id for row in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == {1, 2}
+
+
+def test_an_id_with_several_texts_keeps_those_without_a_copy(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "X y z"), (2, "x y z"), (2, "x y z"), (None, "A b c"), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([(1, "a b c"), (2, "x y z"), (None, None)], docs.schema).collect()))
+
+
+def test_whole_runs_over_odd_rows_and_none(spark, scratch_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    found = corpus_pipeline.run(spark, root)
+    assert found.count() > 0 and found.where("n_tokens * 4 <> octet_length(token_ids)").count() == 0
+    spark.read.parquet(f"{root}/documents.parquet").limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.read.parquet(f"{root}/labels.parquet").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
