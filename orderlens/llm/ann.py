@@ -24,14 +24,14 @@ from orderlens.llm.common import stored
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE_VECTORS = 20_000
 #: Mean entries in a cell that the number of centroids aims at, and most centroids per half.
-CELL_ENTRIES = 16
+CELL_ENTRIES = 8
 MOST_CENTROIDS = 512
 #: Entries and queries of one shelf that are compared in one go; larger shelves are split.
 BLOCK_ENTRIES = 4096
 #: Share of all entries, and least number of them, that are compared with a query. Vectors without any
 #: clusters need this much for a recall over 0.9; clustered ones do with far less.
-SEARCH_SHARE = 0.5
-LEAST_CANDIDATES = 3000
+SEARCH_SHARE = 0.6
+LEAST_CANDIDATES = 1000
 
 
 def usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:

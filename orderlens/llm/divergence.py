@@ -28,7 +28,7 @@ SMOOTHING = 2
 #: Different words that a task counts before it hands them on.
 HELD_TERMS = 400_000
 #: Entries of the word index that are multiplied in one task.
-SLICE_ENTRIES = 500_000
+SLICE_ENTRIES = 100_000
 
 _COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("documents", pa.int64())])
 

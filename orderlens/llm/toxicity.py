@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import slices, utf8
 
-#: Bounds of what fitting holds in memory: labelled documents and markers.
+#: Labelled documents that fitting holds in memory. All their markers are used.
 SAMPLE_DOCUMENTS = 20_000
-MARKER_WORDS = 2_000
 #: Labelled documents that must hold a word before it can be a marker, and how many standard
 #: errors its shares of toxic and clean documents must lie apart.
 LEAST_DOCUMENTS = 5
-LEAST_ERRORS = 3
-#: Bytes of a word that count as its beginning.
+LEAST_ERRORS = 4
+#: Bytes of a word that count as its beginning, and those that complete the last character.
 STEM_BYTES = 5
 
 #: Lower-cases A-Z, ends a line with every sentence and blanks all other ASCII but letters.
@@ -35,28 +34,36 @@ _PLAIN = bytes(
 ) + bytes(range(128, 256))
 
 
-def word_features(words: Iterable[bytes]) -> set[bytes]:
-    """The distinct words and their beginnings, which end in ``*``."""
+def word_features(words: Iterable[bytes], stem: int) -> set[bytes]:
+    """The distinct words and their beginnings of ``stem`` bytes, which end in ``*``."""
     words = set(words)
-    return words | {word[:STEM_BYTES] + b"*" for word in words if len(word) >= STEM_BYTES}
+    return words | {(word[:stem] if word[stem : stem + 1] < b"\x80" else _whole(word, stem)) + b"*" for word in words if len(word) >= stem}
+
+
+def _whole(word: bytes, stop: int) -> bytes:
+    """The beginning of a word up to ``stop``, and further to the end of a character."""
+    while stop < len(word) and word[stop] & 0xC0 == 0x80:
+        stop += 1
+    return word[:stop]
 
 
 @dataclass
 class ToxicityModel:
-    """Marker weights of a sentence and its score without any marker (log-odds)."""
+    """Marker weights of a sentence, its score without any marker (log-odds) and the length of beginnings."""
 
     base: float
     weights: dict[bytes, float] = field(default_factory=dict)
+    stem: int = STEM_BYTES
 
     def sentence_scores(self, text: bytes) -> list[tuple[bytes, float]]:
         """Sentences that hold a marker, each with its toxicity."""
         plain = text.translate(_PLAIN)
-        if self.weights.keys().isdisjoint(word_features(plain.split())):
+        if self.weights.keys().isdisjoint(word_features(plain.split(), self.stem)):
             return []
         found, start = [], 0
         for sentence in plain.split(b"\n"):
             stop = start + len(sentence) + 1
-            markers = self.weights.keys() & word_features(sentence.split())
+            markers = self.weights.keys() & word_features(sentence.split(), self.stem)
             if markers:
                 odds = self.base + sum(self.weights[word] for word in sorted(markers))
                 found.append((text[start:stop].strip(), float(_logistic(odds))))
@@ -123,7 +130,8 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_documents: int = SAMPLE_DOCUMENTS,
-    marker_words: int = MARKER_WORDS,
+    stem: int = STEM_BYTES,
+    least_errors: float = LEAST_ERRORS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 0 or 1; null labels are left out.
 
@@ -150,14 +158,13 @@ def fit_toxicity(
         apart = bad / max(1, toxic) - good / max(1, clean)
         markers = [
             bytes(row["word"])
-            for row in sample.mapInArrow(_document_words, "label int, words array<binary>")
+            for row in sample.mapInArrow(_document_words(stem), "label int, words array<binary>")
             .select("label", F.explode("words").alias("word"))
             .groupBy("word")
             .agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("found"))
             .where(F.col("found") >= LEAST_DOCUMENTS)
-            .where((share(bad, toxic) > 2 * share(good, clean)) & (apart >= LEAST_ERRORS * error))
+            .where((share(bad, toxic) > 2 * share(good, clean)) & (apart >= least_errors * error))
             .orderBy(F.desc(share(bad, toxic) - share(good, clean)), "word")
-            .limit(marker_words)
             .collect()
         ]
         numbers = {word: number for number, word in enumerate(markers)}
@@ -166,7 +173,7 @@ def fit_toxicity(
             for rows in slices(batches):
                 sentences = [text.translate(_PLAIN).split(b"\n") for text in utf8(rows.column(1))]
                 found = [
-                    [sorted(numbers[word] for word in words) for part in parts if (words := numbers.keys() & word_features(part.split()))]
+                    [sorted(numbers[word] for word in words) for part in parts if (words := numbers.keys() & word_features(part.split(), stem))]
                     for parts in sentences
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -180,13 +187,16 @@ def fit_toxicity(
         sample.unpersist()
     rows.sort()
     base, weights = fit_noisy_or([row["sentences"] for row in rows], [row["label"] for row in rows], len(markers))
-    return ToxicityModel(base, dict(zip(markers, map(float, weights))))
+    return ToxicityModel(base, dict(zip(markers, map(float, weights))), stem)
 
 
-def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
-        words = [list(word_features(text.translate(_PLAIN).split())) for text in utf8(rows.column(1))]
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words, pa.list_(pa.binary()))], ["label", "words"])
+def _document_words(stem: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            words = [list(word_features(text.translate(_PLAIN).split(), stem)) for text in utf8(rows.column(1))]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words, pa.list_(pa.binary()))], ["label", "words"])
+
+    return run
 
 
 def toxicity_column(model: ToxicityModel, text: Column) -> Column:

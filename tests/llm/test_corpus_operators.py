@@ -278,6 +278,16 @@ def test_neighbours_found_among_few_candidates(spark):
     assert len(expected & set(collected(found, "query_id", "vec_id"))) >= 0.9 * len(expected)
 
 
+def test_recall_without_clusters(spark):
+    """The default search compares a part of these vectors only."""
+    rng = np.random.default_rng(9)
+    vectors = [(i, vector.tolist()) for i, vector in enumerate(rng.normal(size=(7000, 24)))]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(4)
+    found = ann.nearest_neighbours(df, df.where("vec_id % 200 = 0"), k=5)
+    expected = {(q, i) for q, _, i, _ in plain.neighbours(vectors, range(0, 7000, 200))}
+    assert len(expected & set(collected(found, "query_id", "vec_id"))) >= 0.9 * len(expected)
+
+
 def test_toxicity_on_held_out_documents(spark, nothing):
     """Insults are made-up words; one sentence in a long text is enough."""
     rng = random.Random(6)
