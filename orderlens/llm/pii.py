@@ -48,9 +48,9 @@ _HINTS = {
 
 #: Characters of context on either side of a span.
 CONTEXT = 24
-#: Strict spans that the trees learn from, at most, and the precision that thresholds aim at.
-SAMPLE_SPANS = 20_000
+#: The precision that thresholds aim at, and the steps between 0 and 1 in which they are sought.
 PRECISION = 0.98
+THRESHOLD_STEPS = 10_000
 
 _FEATURES = {
     "n_chars": lambda h, b, a: F.length(h),
@@ -176,39 +176,47 @@ def lessons(spans: DataFrame) -> DataFrame:
     return made.select("draw", "lesson.*")
 
 
-def fit_spans(spans: DataFrame, sample_spans: int = SAMPLE_SPANS, precision: float = PRECISION) -> SpanModel:
-    """Fit the trees on the :func:`lessons` of at most ``sample_spans`` strict spans and calibrate their threshold.
+def weighted_lessons(spans: DataFrame) -> DataFrame:
+    """The :func:`lessons` of every different strict span as ``(label, held_out, *features, weight)``.
 
-    The threshold is the lowest score from which on the lessons of a held-out fifth of the spans reach ``precision``.
+    Lessons with equal features are one row that weighs as much as all of them, so the trees learn from the
+    whole corpus while their input grows only with the variety of its spans. A fifth of the spans is held out.
     """
     usable = spans.where(F.col("strict") & F.col("kind").isin("email", "phone")).select("kind", "hit", "before", "after")
     usable = usable.dropDuplicates(["hit", "before", "after"]).withColumn("draw", F.xxhash64("hit", "before", "after"))
-    examples = with_features(lessons(usable.orderBy("draw").limit(sample_spans)))
-    examples = stored(examples.select("draw", "label", *_FEATURES), "span-examples")
-    training, held_out = examples.where("pmod(draw, 5) > 0"), examples.where("pmod(draw, 5) = 0")
+    examples = with_features(lessons(usable)).withColumn("held_out", F.pmod("draw", F.lit(5)) == 0)
+    return examples.groupBy("label", "held_out", *_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def fit_spans(spans: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Fit the trees on the lessons of all strict spans and calibrate their threshold.
+
+    The threshold is the lowest score from which on the lessons of the held-out spans reach ``precision``.
+    """
+    examples = stored(weighted_lessons(spans), "span-examples")
+    training, held_out = examples.where("not held_out"), examples.where("held_out")
     if training.select("label").distinct().count() < 2:
         return SpanModel()
     trees = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            GBTClassifier(maxIter=20, maxDepth=4, seed=7, checkpointInterval=-1),
+            GBTClassifier(maxIter=20, maxDepth=4, seed=7, checkpointInterval=-1, weightCol="weight"),
         ]
     ).fit(training)
-    scored = trees.transform(held_out).select("label", _score().alias("score"))
-    above = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    levels = scored.groupBy("score").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("found"))
+    step = F.floor(_score() * THRESHOLD_STEPS)
+    scored = trees.transform(held_out).select(step.alias("step"), "weight", (F.col("label") * F.col("weight")).alias("good"))
+    above = Window.orderBy(F.desc("step")).rangeBetween(Window.unboundedPreceding, 0)
+    levels = scored.groupBy("step").agg(F.sum("good").alias("good"), F.sum("weight").alias("found"))
     levels = levels.withColumn("share", F.sum("good").over(above) / F.sum("found").over(above))
-    least = levels.where(F.col("share") >= precision).agg(F.min("score")).first()[0]
-    return SpanModel(trees, max(0.5, least)) if least is not None else SpanModel()
+    least = levels.where(F.col("share") >= precision).agg(F.min("step")).first()[0]
+    return SpanModel(trees, max(0.5, least / THRESHOLD_STEPS)) if least is not None else SpanModel()
 
 
 def _score() -> Column:
     return vector_to_array("probability")[1]
 
 
-def find_personal_data(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_spans: int = SAMPLE_SPANS
-) -> DataFrame:
+def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of personal data in every whole text; one row per input row.
 
     Returns ``(id_col, spans)``, an array of ``(start, place, kind, stop, strict)`` by start and then by
@@ -217,7 +225,7 @@ def find_personal_data(
     empty texts have no spans. Other columns are not read.
     """
     spans = stored(candidate_spans(df, id_col, text_col), "candidate-spans")
-    model = fit_spans(spans, sample_spans)
+    model = fit_spans(spans)
     in_text = Window.partitionBy("row_id").orderBy("start")
     strict_stop = F.max(F.when(F.col("strict"), F.col("stop"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
     next_strict = F.min(F.when(F.col("strict"), F.col("start"))).over(in_text.rangeBetween(0, Window.unboundedFollowing))

@@ -215,6 +215,16 @@ def test_personal_data(spark, docs, nothing):
     assert pii.find_personal_data(docs).count() == docs.count()
 
 
+def test_trees_learn_from_every_strict_span(spark):
+    n = 21_000
+    number = F.concat(F.lit("+49 30 "), F.lpad(F.col("id").cast("string"), 8, "0"))  # made up for the test
+    spans = spark.range(n).select(F.lit("phone").alias("kind"), number.alias("hit"), F.lit("").alias("before"), F.lit("").alias("after"), F.lit(True).alias("strict"))
+    learnt = pii.weighted_lessons(spans)
+    one = pii.lessons(spans.limit(1).withColumn("draw", F.lit(1))).count()
+    assert learnt.agg(F.sum("weight")).first()[0] == one * n
+    assert learnt.count() < n
+
+
 LOOSE_SPANS = {  # all invented: what stands in braces is personal, the other numbers and addresses are not
     "Reach me at {030 1234 5678}.": 1,
     "Our office, {(030) 555-7812}, opens at nine": 1,
