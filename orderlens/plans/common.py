@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows per task of tables dealt out by key, roughly, and the fewest tasks.
+TASK_ROWS = 500_000
+LEAST_TASKS = 8
+
+
 def recorded(c: Column | str) -> Column:
     """True when a runner text value is present: not NULL and not the word ``null``.
 
@@ -29,6 +34,15 @@ def picked_up(runs: DataFrame) -> DataFrame:
     return runs.where(recorded("pickup_time"))
 
 
+def dealt(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` in one task and about :data:`TASK_ROWS` of ``n_rows`` rows in each.
+
+    For groupings whose keys hardly repeat: their hash tables hold almost every row of a task, so a task's
+    memory stays the same however large the table is.
+    """
+    return df.repartition(max(LEAST_TASKS, -(-n_rows // TASK_ROWS)), *keys)
+
+
 def lines_per_order(lines: DataFrame, name: str = "n") -> DataFrame:
     """Order lines reduced to ``(order_id, n)``.
 

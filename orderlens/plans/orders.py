@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import is_missing, is_present
 from orderlens.functions.time import iso_week, weekday_abbrev
-from orderlens.plans.common import delivered, lines_per_order
+from orderlens.plans.common import dealt, delivered, lines_per_order
 from orderlens.sources.tables import RawTables
 
 # Estimates of distinct values: relative error of one sketch, and hash buckets with a sketch each.
@@ -252,15 +252,14 @@ def customer_delivery_summary(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per pizza customer: distinct orders, pizzas, delivered pizzas, pizzas with
     any change, and the first and last order time.
 
-    Lines join the runner orders on ``order_id`` first; the per-(customer, order)
-    aggregation then reuses the join's partitioning, and only the small per-order rows
-    are shuffled by customer, with map-side combining for a heavy customer.
+    Lines are dealt out by order, so many to a task, and join the runner orders there. The
+    per-(customer, order) aggregation reuses that partitioning, and only the small per-order
+    rows are shuffled by customer, with map-side combining for a heavy customer.
     """
     changed = ~(is_missing("exclusions") & is_missing("extras"))
     ok = delivered(runs).select("order_id", F.lit(True).alias("ok"))
-    joined = lines.select("order_id", "customer_id", "order_time", changed.alias("changed")).join(
-        ok, "order_id", "left"
-    )
+    placed = lines.select("order_id", "customer_id", "order_time", changed.alias("changed"))
+    joined = dealt(placed, lines.count(), "order_id").join(ok, "order_id", "left")
     per_order = joined.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("ok").isNotNull()).alias("delivered_n"),

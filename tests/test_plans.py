@@ -5,7 +5,8 @@ import re
 import pytest
 
 from conftest import data_root
-from orderlens.plans import delivery, ingredients, loyalty, orders, pricing
+from orderlens.plans import common, delivery, ingredients, loyalty, orders, pricing
+from orderlens.sources.tables import read_table
 
 
 def plan_text(df):
@@ -61,3 +62,10 @@ def test_building_an_ingredient_query_runs_no_job(spark, run):
     before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
     run(spark, data_root("sf0.001"))
     assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1) == before
+
+
+def test_more_order_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    root = data_root("sf0.001")
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    tasks = -(-read_table(spark, root, "customer_orders").count() // 100)
+    assert re.search(rf"hashpartitioning\(order_id#\d+L?, {tasks}\)", plan_text(orders.run_customer_delivery_summary(spark, root)))
