@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck_query
-from orderlens.plans import delivery, ingredients, loyalty, orders
+from orderlens.plans import common, delivery, ingredients, loyalty, orders
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import RawTables, read_table
 
@@ -117,3 +117,10 @@ def test_skewed_tables_are_skewed(spark, skewed_root):
     t = RawTables(spark, skewed_root)
     top = t.diner_sales.groupBy("customer_id").count().agg(F.max("count")).first()[0]
     assert top * 3 >= t.diner_sales.count()
+
+
+def test_more_sales_make_more_tasks_and_not_larger_ones(spark, skewed_root, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    tasks = -(-RawTables(spark, skewed_root).diner_sales.count() // 100)
+    plan = loyalty.run_member_purchase_rank(spark, skewed_root)._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
