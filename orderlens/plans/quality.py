@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import id_array, is_present
 from orderlens.functions.time import parse_local_timestamp
 from orderlens.operators.cleaning import clean_missing, parse_measures
+from orderlens.plans.common import dealt
 from orderlens.plans.ingredients import split_ids_sql
 from orderlens.sources.sinks import new_version, publish, read_written, write_table
 from orderlens.sources.storage import job_folder
@@ -151,16 +152,27 @@ def _store_split(spark: SparkSession, checked: DataFrame, target: str, version:
     return read_written(spark, passed_path, passed), read_written(spark, failed_path, failed)
 
 
-def validate_customer_orders(lines: DataFrame, names: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every order line with ``reason``: the first check it fails, or NULL when it passes."""
+def orders_without_runner(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``order_id`` of each order that no courier was assigned to; only ids are shuffled."""
+    # Dealing out the courier records settles the tasks of both sides; Spark moves the join ahead of dealing out the lines.
+    assigned = dealt(runs.select("order_id"), lines.count(), "order_id")
+    return lines.select("order_id").join(assigned, "order_id", "left_anti").distinct()
+
+
+def validate_customer_orders(lines: DataFrame, names: DataFrame, unassigned: DataFrame) -> DataFrame:
+    """Every order line with ``reason``: the first check it fails, or NULL when it passes.
+
+    ``unassigned`` is the result of :func:`orders_without_runner`. It is small where most orders have
+    a courier, and then reaches the lines without moving them.
+    """
     known = names.select("pizza_id", F.lit(True).alias("__known")).distinct()
-    assigned = runs.select("order_id", F.lit(True).alias("__assigned")).distinct()
-    joined = lines.join(known, "pizza_id", "left").join(assigned, "order_id", "left")
+    waiting = unassigned.select(F.col("order_id").alias("__order"), F.lit(True).alias("__waiting"))
+    joined = lines.join(known, "pizza_id", "left").join(waiting, F.col("order_id").eqNullSafe(F.col("__order")), "left")
     reason = (
         F.when(F.col("order_time").isNull(), "no_time")
         .when(F.col("pizza_id").isNull(), "no_pizza")
         .when(F.col("__known").isNull(), "unknown_pizza")
-        .when(F.col("__assigned").isNull(), "no_runner")
+        .when(F.col("__waiting"), "no_runner")
     )
     return joined.select(*lines.columns, reason.alias("reason"))
 
@@ -177,10 +189,16 @@ SELECT * FROM v WHERE reason IS NOT NULL
 
 
 def write_order_validation(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Split the order lines into ``validated`` and ``quarantine`` tables, as for the sales."""
+    """Split the order lines into ``validated`` and ``quarantine`` tables, as for the sales.
+
+    The orders without a courier are stored beside them first, so both tables are written from one
+    search for them, and Spark knows their size when it plans how they meet the lines.
+    """
     t = RawTables(spark, root)
-    checked = validate_customer_orders(t.customer_orders, t.pizza_names, t.runner_orders)
-    return _store_split(spark, checked, target, new_version(target))
+    version = new_version(target)
+    unassigned = orders_without_runner(t.customer_orders, t.runner_orders)
+    unassigned = read_written(spark, write_table(unassigned, f"{version}/orders_without_runner"), unassigned)
+    return _store_split(spark, validate_customer_orders(t.customer_orders, t.pizza_names, unassigned), target, version)
 
 
 def order_conflicts(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from conftest import assert_same_rows, data_root, duck_query
 from fixtures import ts
 from orderlens.plans import quality as Q
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.sinks import read_latest
+from orderlens.sources.sinks import read_latest, read_written, write_table
 from orderlens.sources.tables import RawTables
 
 CASES = [
@@ -70,3 +70,16 @@ def test_hand_worked_conflicts(spark):
         (3, "no_lines"), (3, "rated_without_pickup"),
         (4, "no_lines"), (4, "no_runner"), (4, "rated_without_pickup"), (5, "no_runner"),
     ]
+
+
+def test_order_lines_are_not_moved_to_find_those_without_a_courier(spark, scratch_dir):
+    t = RawTables(spark, data_root("sf0.01"))
+    unassigned = Q.orders_without_runner(t.customer_orders, t.runner_orders)
+    unassigned = read_written(spark, write_table(unassigned, f"{scratch_dir}/unassigned"), unassigned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")  # less than all courier records
+    try:
+        plan = Q.validate_customer_orders(t.customer_orders, t.pizza_names, unassigned)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
