@@ -55,6 +55,22 @@ def test_usage_groups_by_ids_and_never_by_list_texts(spark, run):
     assert keys and not any("exclusions" in part or "extras" in part for pair in keys for part in pair)
 
 
+@pytest.mark.parametrize("run", [ingredients.run_ingredient_usage, ingredients.run_most_common_exclusion])
+def test_equal_lists_are_counted_before_they_are_parsed(spark, run):
+    text = plan_text(run(spark, data_root("sf0.001")))
+    assert re.search(r"hashpartitioning\(exclusions", text)
+
+
+@pytest.mark.parametrize("run", [ingredients.run_order_ingredient_lists, ingredients.run_order_item_labels])
+def test_lines_find_the_text_of_their_lists_without_a_sort(spark, run):
+    assert "ShuffledHashJoin" in plan_text(run(spark, data_root("sf0.001")))
+
+
+def test_customer_product_counts_are_shuffled_once_before_the_sort(spark):
+    text = plan_text(orders.run_customer_product_counts(spark, data_root("sf0.001")))
+    assert text.count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("run", [r for r in RUNS if r.__module__ == ingredients.__name__], ids=lambda r: r.__name__)
 def test_building_an_ingredient_query_runs_no_job(spark, run):
     """Building the query must not read rows, not even of the small tables."""
